@@ -329,3 +329,332 @@ def filtered_top_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prototype_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.prototype_view(supplied_of(spark, tables_dir), None, CHOSEN_BUYERS, (), CHOSEN_STATUSES)
+
+
+# Reference SQL: the same questions restated in DuckDB SQL over the input tables
+# registered as views under their own names (releases, ...). Each constant gives
+# the rows its job returns, with the same parameters; tests compare the two.
+
+_AMOUNT_TEXT = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+
+
+def _decimal_sql(text: str) -> str:
+    trimmed = _AMOUNT_TEXT.format(x=text)
+    return (
+        f"CASE WHEN regexp_full_match({trimmed}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN try_cast({trimmed} AS DECIMAL(24, 4)) END"
+    )
+
+
+def _with(base: str, body: str) -> str:
+    return f"WITH rows AS (\n{base}\n)\n{body}"
+
+
+def _quoted(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def _whole_text_sql(value: str, suffix: str) -> str:
+    return (
+        f"CASE WHEN {value} IS NULL THEN '-' ELSE "
+        f"replace(format('{{:,}}', CAST(round_even({value}, 0) AS HUGEINT)), ',', '.') || '{suffix}' END"
+    )
+
+
+_ALL_RELEASE_ROWS_SQL = f"""{flatten.AWARD_ROWS_SQL}
+UNION ALL
+SELECT source, release_pos, CAST(NULL AS INTEGER) AS award_pos, CAST(NULL AS INTEGER) AS supplier_pos,
+       event_ts, year, tender_id, title, buyer, CAST(NULL AS VARCHAR) AS supplier,
+       CAST(0 AS DECIMAL(24, 4)) AS amount, CAST(0 AS DECIMAL(31, 10)) AS amount_m,
+       CAST(NULL AS VARCHAR) AS currency, contract_description, submission_details,
+       CAST(NULL AS VARCHAR) AS purchase_order, method
+FROM ({flatten.RELEASE_HEADER_SQL}) AS header
+WHERE coalesce(len(awards), 0) = 0"""
+
+_ITEM_ELEMENTS_SQL = """SELECT source, release_pos, unnest(tender.items) AS item,
+       CAST(generate_subscripts(tender.items, 1) - 1 AS INTEGER) AS item_pos
+FROM releases"""
+
+FLATTEN_AWARDS_SQL = flatten.AWARD_ROWS_SQL
+FLATTEN_ALL_RELEASES_SQL = _ALL_RELEASE_ROWS_SQL
+FLATTEN_SUPPLIED_AWARDS_SQL = flatten.SUPPLIED_AWARD_ROWS_SQL
+FLATTEN_ITEMS_SQL = flatten.ITEM_ROWS_SQL
+
+CLEAN_ITEM_KEYS_SQL = f"""SELECT source, release_pos, item_pos, item_code, substr(item.description, 1, 80) AS item_description
+FROM (
+    SELECT *, CASE WHEN item.classification.id IS NOT NULL AND item.classification.id <> ''
+                   THEN item.classification.id ELSE item.id END AS item_code
+    FROM ({_ITEM_ELEMENTS_SQL})
+)
+WHERE item_code IS NOT NULL AND item_code <> '' AND item.description IS NOT NULL AND item.description <> ''"""
+
+NORMALIZE_QUANTITIES_SQL = f"""SELECT source, release_pos, item_pos,
+       coalesce({_decimal_sql("item.quantity")}, CAST(0 AS DECIMAL(24, 4))) AS quantity
+FROM ({_ITEM_ELEMENTS_SQL})"""
+
+NORMALIZE_AMOUNTS_SQL = f"""SELECT source, release_pos, award_pos, amount,
+       CAST(amount * 0.000001 AS DECIMAL(31, 10)) AS amount_m, currency
+FROM (
+    SELECT source, release_pos, award_pos,
+           coalesce({_decimal_sql("award.value.amount")}, CAST(0 AS DECIMAL(24, 4))) AS amount,
+           award.value.currency AS currency
+    FROM (SELECT source, release_pos, unnest(awards) AS award,
+                 CAST(generate_subscripts(awards, 1) - 1 AS INTEGER) AS award_pos FROM releases)
+)"""
+
+RESOLVE_RELEASE_DATE_SQL = f"SELECT source, release_pos, date_text FROM ({flatten.RELEASE_HEADER_SQL})"
+DERIVE_CALENDAR_SQL = f"SELECT source, release_pos, event_ts, year, month FROM ({flatten.RELEASE_HEADER_SQL})"
+RECOVER_TENDER_ID_SQL = (
+    f"SELECT source, release_pos, tender_id, contract_description FROM ({flatten.RELEASE_HEADER_SQL})"
+)
+CLASSIFY_METHOD_SQL = _with(
+    flatten.AWARD_ROWS_SQL, "SELECT source, release_pos, award_pos, supplier_pos, method FROM rows"
+)
+LINK_PURCHASE_ORDERS_SQL = _with(
+    flatten.AWARD_ROWS_SQL, "SELECT source, release_pos, award_pos, supplier_pos, supplier, purchase_order FROM rows"
+)
+RELEASE_AWARD_TOTAL_SQL = f"""SELECT source, release_pos,
+       CAST(coalesce(list_sum(list_transform(awards, lambda a: CAST(
+           coalesce({_decimal_sql("a.value.amount")}, CAST(0 AS DECIMAL(24, 4))) * 0.000001 AS DECIMAL(31, 10)))), 0)
+            AS DECIMAL(35, 10)) AS total_m
+FROM releases"""
+
+AWARDS_IN_YEAR_SQL = _with(flatten.AWARD_ROWS_SQL, f"SELECT * FROM rows WHERE year = {YEAR}")
+ITEMS_IN_YEAR_SQL = _with(flatten.ITEM_ROWS_SQL, f"SELECT * FROM rows WHERE year = {YEAR}")
+LAST_N_YEARS_SQL = _with(
+    flatten.AWARD_ROWS_SQL,
+    "SELECT * FROM rows WHERE (SELECT max(year) FROM rows) IS NULL OR year >= (SELECT max(year) FROM rows) - 2",
+)
+FILTER_PROCESSES_SQL = _with(
+    flatten.AWARD_ROWS_SQL,
+    f"SELECT * FROM rows WHERE year = {YEAR} AND buyer = {_quoted([EXAMPLE_BUYER])} AND method = 'CDI'",
+)
+FILTER_MULTI_SELECT_SQL = _with(
+    flatten.SUPPLIED_AWARD_ROWS_SQL,
+    f"SELECT * FROM rows WHERE buyer IN ({_quoted(CHOSEN_BUYERS)}) AND award_status IN ({_quoted(CHOSEN_STATUSES)})",
+)
+FILTER_AMOUNT_RANGE_SQL = _with(
+    flatten.SUPPLIED_AWARD_ROWS_SQL, f"SELECT * FROM rows WHERE amount BETWEEN {AMOUNT_RANGE[0]} AND {AMOUNT_RANGE[1]}"
+)
+
+LATEST_YEAR_METHOD_SPEND_SQL = _with(
+    flatten.AWARD_ROWS_SQL,
+    """SELECT year, method, CAST(sum(amount_m) AS DECIMAL(38, 10)) AS total_m
+FROM rows WHERE year = (SELECT max(year) FROM rows) GROUP BY year, method""",
+)
+SPEND_BY_METHOD_SQL = _with(
+    flatten.AWARD_ROWS_SQL,
+    f"SELECT method, CAST(sum(amount_m) AS DECIMAL(38, 10)) AS total_m FROM rows WHERE year = {YEAR} GROUP BY method",
+)
+SPEND_BY_METHOD_ALL_METHODS_SQL = _with(
+    flatten.AWARD_ROWS_SQL,
+    f"""SELECT method, CAST(coalesce(sum(amount_m) FILTER (WHERE year = {YEAR}), 0) AS DECIMAL(38, 10)) AS total_m
+FROM rows GROUP BY method""",
+)
+MONTHLY_SPEND_SQL = _with(
+    flatten.AWARD_ROWS_SQL,
+    f"""SELECT CAST(month(event_ts) AS INTEGER) AS month, CAST(sum(amount_m) AS DECIMAL(38, 10)) AS total_m
+FROM rows WHERE year = {YEAR} GROUP BY month(event_ts)""",
+)
+METHOD_SHARE_SQL = f"""SELECT method, total_m, CAST(total_m AS DOUBLE) / sum(CAST(total_m AS DOUBLE)) OVER () AS share
+FROM ({SPEND_BY_METHOD_SQL}) WHERE total_m > 0"""
+DATE_COVERAGE_SQL = _with(
+    flatten.AWARD_ROWS_SQL,
+    """SELECT CAST(min(event_ts) AS DATE) AS first_date, CAST(max(event_ts) AS DATE) AS last_date
+FROM rows HAVING min(event_ts) IS NOT NULL""",
+)
+AVAILABLE_YEARS_SQL = _with(
+    flatten.AWARD_ROWS_SQL,
+    """SELECT year, year = max(year) OVER () AS is_default
+FROM (SELECT DISTINCT year FROM rows WHERE year IS NOT NULL)""",
+)
+DATASET_SUMMARY_SQL = _with(flatten.AWARD_ROWS_SQL, "SELECT CAST(count(*) AS BIGINT) AS award_rows FROM rows")
+
+
+def _top_buyers_sql(where: str, total: str, k: int) -> str:
+    return _with(
+        flatten.AWARD_ROWS_SQL,
+        f"""SELECT CAST(row_number() OVER (ORDER BY total_m DESC, buyer) AS INTEGER) AS rank, buyer, total_m
+FROM (SELECT buyer, CAST({total} AS DECIMAL(38, 10)) AS total_m FROM rows
+      WHERE buyer IS NOT NULL {where} GROUP BY buyer)
+QUALIFY rank <= {k}""",
+    )
+
+
+TOP_BUYERS_YEAR_SQL = _top_buyers_sql(f"AND year = {YEAR}", "sum(amount_m)", 10)
+TOP_BUYERS_ALL_TIME_SQL = _top_buyers_sql("", "sum(amount_m)", 20)
+TOP_BUYERS_YEAR_ALL_BUYERS_SQL = _top_buyers_sql(
+    "", f"coalesce(sum(amount_m) FILTER (WHERE year = {YEAR}), 0)", 10
+)
+TOP_AWARDS_SQL = _with(
+    flatten.AWARD_ROWS_SQL,
+    f"""SELECT CAST(row_number() OVER (ORDER BY amount DESC, source NULLS FIRST, release_pos NULLS FIRST,
+                                       award_pos NULLS FIRST, supplier_pos NULLS FIRST) AS INTEGER) AS rank,
+       event_ts, tender_id, title, buyer, supplier, amount_m
+FROM rows WHERE year = {YEAR}
+QUALIFY rank <= 30""",
+)
+METHOD_TOTALS_REPORT_SQL = f"""SELECT method,
+       CASE method WHEN 'CDI' THEN 'Contratación Directa (CDI)' WHEN 'LPU' THEN 'Licitación Pública (LPU)'
+                   ELSE method END AS label,
+       total_m, {_whole_text_sql("total_m", "M")} AS total_text
+FROM ({SPEND_BY_METHOD_SQL})"""
+
+
+def _item_totals_sql(measure: str, total_type: str, by_buyer: bool) -> str:
+    keys = "item_code, item_description" + (", buyer" if by_buyer else "")
+    where = f"year = {YEAR}" + (" AND buyer IS NOT NULL" if by_buyer else "")
+    return _with(
+        flatten.ITEM_ROWS_SQL,
+        f"SELECT {keys}, CAST(sum({measure}) AS {total_type}) AS total FROM rows WHERE {where} GROUP BY {keys}",
+    )
+
+
+def _top_items_sql(measure: str, total_type: str, by_buyer: bool) -> str:
+    keys = "item_code, item_description" + (", buyer" if by_buyer else "")
+    return f"""SELECT CAST(row_number() OVER (ORDER BY total DESC, {keys}) AS INTEGER) AS rank, {keys}, total
+FROM ({_item_totals_sql(measure, total_type, by_buyer)})
+QUALIFY rank <= {TOP_ITEMS}"""
+
+
+def _breakdown_sql(measure: str, total_type: str) -> str:
+    return f"""SELECT t.rank AS item_rank, d.item_code, d.item_description, d.buyer, d.value
+FROM (SELECT item_code, item_description, buyer, CAST(sum({measure}) AS {total_type}) AS value
+      FROM ({flatten.ITEM_ROWS_SQL}) WHERE year = {YEAR} AND buyer IS NOT NULL
+      GROUP BY item_code, item_description, buyer) AS d
+JOIN ({_top_items_sql(measure, total_type, False)}) AS t USING (item_code, item_description)"""
+
+
+def _description_totals_sql(measure: str, total_type: str) -> str:
+    return f"""WITH top_keys AS ({_top_items_sql(measure, total_type, False)}),
+breakdown AS ({_breakdown_sql(measure, total_type)}),
+sums AS (SELECT item_description, sum(value) AS total FROM breakdown GROUP BY item_description),
+ranks AS (SELECT item_description, min(top_keys.rank) AS best FROM top_keys GROUP BY item_description)
+SELECT CAST(ranks.best AS INTEGER) AS item_rank, ranks.item_description,
+       CAST(coalesce(sums.total, 0) AS {total_type}) AS total
+FROM ranks LEFT JOIN sums USING (item_description)"""
+
+
+ITEM_TOTALS_AMOUNT_SQL = _item_totals_sql("amount_m", "DECIMAL(38, 10)", False)
+ITEM_TOTALS_QUANTITY_BY_BUYER_SQL = _item_totals_sql("quantity", "DECIMAL(34, 4)", True)
+TOP_ITEMS_AMOUNT_SQL = _top_items_sql("amount_m", "DECIMAL(38, 10)", False)
+TOP_ITEMS_QUANTITY_SQL = _top_items_sql("quantity", "DECIMAL(34, 4)", False)
+TOP_ITEM_BUYERS_AMOUNT_SQL = _top_items_sql("amount_m", "DECIMAL(38, 10)", True)
+TOP_ITEM_BUYERS_QUANTITY_SQL = _top_items_sql("quantity", "DECIMAL(34, 4)", True)
+TOP_ITEMS_BREAKDOWN_AMOUNT_SQL = _breakdown_sql("amount_m", "DECIMAL(38, 10)")
+TOP_ITEMS_BREAKDOWN_QUANTITY_SQL = _breakdown_sql("quantity", "DECIMAL(34, 4)")
+ITEM_DESCRIPTION_TOTALS_AMOUNT_SQL = _description_totals_sql("amount_m", "DECIMAL(38, 10)")
+ITEM_DESCRIPTION_TOTALS_QUANTITY_SQL = _description_totals_sql("quantity", "DECIMAL(34, 4)")
+ITEM_MEASURE_CHECK_SQL = f"""SELECT
+    (SELECT count(*) FROM ({flatten.ITEM_ROWS_SQL}) WHERE year = {YEAR}) = 0 AS no_items,
+    coalesce((SELECT sum(total) FROM ({TOP_ITEM_BUYERS_AMOUNT_SQL})), 0) = 0 AS top_sum_zero"""
+ITEM_TOTALS_REPORT_AMOUNT_SQL = f"""SELECT item_rank, item_description, total, {_whole_text_sql("total", "M")} AS total_text
+FROM ({ITEM_DESCRIPTION_TOTALS_AMOUNT_SQL})"""
+ITEM_TOTALS_REPORT_QUANTITY_SQL = f"""SELECT item_rank, item_description, total, {_whole_text_sql("total", "")} AS total_text
+FROM ({ITEM_DESCRIPTION_TOTALS_QUANTITY_SQL})"""
+
+FACET_VALUES_SQL = _with(
+    flatten.AWARD_ROWS_SQL,
+    """SELECT facet, value, CAST(row_number() OVER (PARTITION BY facet ORDER BY value) AS INTEGER) AS position
+FROM (SELECT DISTINCT facet, value FROM (
+        SELECT 'buyer' AS facet, buyer AS value FROM rows
+        UNION ALL SELECT 'supplier', supplier FROM rows
+        UNION ALL SELECT 'method', method FROM rows)
+      WHERE value IS NOT NULL)""",
+)
+PROCESS_LISTING_SQL = _with(
+    flatten.AWARD_ROWS_SQL,
+    f"""SELECT source, release_pos, award_pos, supplier_pos, event_ts, strftime(event_ts, '%Y-%m-%d') AS date,
+       tender_id, title, buyer, supplier, purchase_order,
+       CAST(round_even(amount_m, 0) AS DECIMAL(22, 0)) AS amount_m_rounded
+FROM rows WHERE year = {YEAR} AND buyer = {_quoted([EXAMPLE_BUYER])}""",
+)
+SORT_PROCESSES_SQL = f"""SELECT CAST(row_number() OVER (
+           ORDER BY amount_m_rounded DESC NULLS LAST, event_ts ASC NULLS LAST, source NULLS FIRST,
+                    release_pos NULLS FIRST, award_pos NULLS FIRST, supplier_pos NULLS FIRST) AS BIGINT) AS position,
+       *
+FROM ({PROCESS_LISTING_SQL})"""
+PAGE_PROCESSES_SQL = f"SELECT * FROM ({SORT_PROCESSES_SQL}) WHERE position BETWEEN 41 AND 60"
+
+FACET_STATUSES_SQL = _with(
+    flatten.SUPPLIED_AWARD_ROWS_SQL,
+    """SELECT award_status, CAST(row_number() OVER (ORDER BY first_seen) AS INTEGER) AS position
+FROM (SELECT award_status, min(seen) AS first_seen FROM (
+        SELECT award_status, row_number() OVER (ORDER BY source, release_pos, award_pos, supplier_pos) AS seen
+        FROM rows) WHERE award_status IS NOT NULL GROUP BY award_status)""",
+)
+AMOUNT_BOUNDS_SQL = _with(
+    flatten.SUPPLIED_AWARD_ROWS_SQL,
+    "SELECT CAST(0 AS DECIMAL(24, 4)) AS low, CAST(max(amount) AS DECIMAL(24, 4)) AS high FROM rows",
+)
+_CHOSEN_ROWS = f"""SELECT * FROM rows
+WHERE buyer IN ({_quoted(CHOSEN_BUYERS)}) AND award_status IN ({_quoted(CHOSEN_STATUSES)})
+  AND amount BETWEEN 0 AND (SELECT max(amount) FROM rows)"""
+FILTERED_MONTHLY_SPEND_SQL = _with(
+    flatten.SUPPLIED_AWARD_ROWS_SQL,
+    f"""SELECT CAST(month(event_ts) AS INTEGER) AS month, CAST(sum(amount) AS DECIMAL(34, 4)) AS total
+FROM ({_CHOSEN_ROWS}) WHERE event_ts IS NOT NULL GROUP BY month(event_ts)""",
+)
+FILTERED_TOP_BUYERS_SQL = _with(
+    flatten.SUPPLIED_AWARD_ROWS_SQL,
+    f"""SELECT CAST(row_number() OVER (ORDER BY total DESC, buyer) AS INTEGER) AS rank, buyer, total
+FROM (SELECT buyer, CAST(sum(amount) AS DECIMAL(34, 4)) AS total FROM ({_CHOSEN_ROWS})
+      WHERE buyer IS NOT NULL GROUP BY buyer)
+QUALIFY rank <= 10""",
+)
+
+REFERENCE_SQL = {
+    "flatten_awards": FLATTEN_AWARDS_SQL,
+    "flatten_all_releases": FLATTEN_ALL_RELEASES_SQL,
+    "flatten_supplied_awards": FLATTEN_SUPPLIED_AWARDS_SQL,
+    "flatten_items": FLATTEN_ITEMS_SQL,
+    "clean_item_keys": CLEAN_ITEM_KEYS_SQL,
+    "normalize_quantities": NORMALIZE_QUANTITIES_SQL,
+    "normalize_amounts": NORMALIZE_AMOUNTS_SQL,
+    "resolve_release_date": RESOLVE_RELEASE_DATE_SQL,
+    "derive_calendar": DERIVE_CALENDAR_SQL,
+    "recover_tender_id": RECOVER_TENDER_ID_SQL,
+    "classify_method": CLASSIFY_METHOD_SQL,
+    "link_purchase_orders": LINK_PURCHASE_ORDERS_SQL,
+    "release_award_total": RELEASE_AWARD_TOTAL_SQL,
+    "awards_in_year": AWARDS_IN_YEAR_SQL,
+    "items_in_year": ITEMS_IN_YEAR_SQL,
+    "last_n_years": LAST_N_YEARS_SQL,
+    "filter_processes": FILTER_PROCESSES_SQL,
+    "filter_multi_select": FILTER_MULTI_SELECT_SQL,
+    "filter_amount_range": FILTER_AMOUNT_RANGE_SQL,
+    "latest_year_method_spend": LATEST_YEAR_METHOD_SPEND_SQL,
+    "spend_by_method": SPEND_BY_METHOD_SQL,
+    "spend_by_method_all_methods": SPEND_BY_METHOD_ALL_METHODS_SQL,
+    "monthly_spend": MONTHLY_SPEND_SQL,
+    "method_share": METHOD_SHARE_SQL,
+    "date_coverage": DATE_COVERAGE_SQL,
+    "available_years": AVAILABLE_YEARS_SQL,
+    "dataset_summary": DATASET_SUMMARY_SQL,
+    "top_buyers_year": TOP_BUYERS_YEAR_SQL,
+    "top_buyers_all_time": TOP_BUYERS_ALL_TIME_SQL,
+    "top_buyers_year_all_buyers": TOP_BUYERS_YEAR_ALL_BUYERS_SQL,
+    "top_awards": TOP_AWARDS_SQL,
+    "method_totals_report": METHOD_TOTALS_REPORT_SQL,
+    "item_totals_amount": ITEM_TOTALS_AMOUNT_SQL,
+    "item_totals_quantity_by_buyer": ITEM_TOTALS_QUANTITY_BY_BUYER_SQL,
+    "top_items_amount": TOP_ITEMS_AMOUNT_SQL,
+    "top_items_quantity": TOP_ITEMS_QUANTITY_SQL,
+    "top_item_buyers_amount": TOP_ITEM_BUYERS_AMOUNT_SQL,
+    "top_item_buyers_quantity": TOP_ITEM_BUYERS_QUANTITY_SQL,
+    "top_items_breakdown_amount": TOP_ITEMS_BREAKDOWN_AMOUNT_SQL,
+    "top_items_breakdown_quantity": TOP_ITEMS_BREAKDOWN_QUANTITY_SQL,
+    "item_description_totals_amount": ITEM_DESCRIPTION_TOTALS_AMOUNT_SQL,
+    "item_description_totals_quantity": ITEM_DESCRIPTION_TOTALS_QUANTITY_SQL,
+    "item_measure_check": ITEM_MEASURE_CHECK_SQL,
+    "item_totals_report_amount": ITEM_TOTALS_REPORT_AMOUNT_SQL,
+    "item_totals_report_quantity": ITEM_TOTALS_REPORT_QUANTITY_SQL,
+    "facet_values": FACET_VALUES_SQL,
+    "process_listing": PROCESS_LISTING_SQL,
+    "sort_processes": SORT_PROCESSES_SQL,
+    "page_processes": PAGE_PROCESSES_SQL,
+    "facet_statuses": FACET_STATUSES_SQL,
+    "amount_bounds": AMOUNT_BOUNDS_SQL,
+    "filtered_monthly_spend": FILTERED_MONTHLY_SPEND_SQL,
+    "filtered_top_buyers": FILTERED_TOP_BUYERS_SQL,
+}

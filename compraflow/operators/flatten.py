@@ -16,6 +16,8 @@ Semantics worth knowing when summing the results:
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,21 @@ RELEASE_TOTAL_TYPE = "decimal(35,10)"
 ITEM_DESCRIPTION_LENGTH = 80
 
 
+def _reference_sql(name: str) -> str:
+    """DuckDB SQL restating a flattening, read from the .sql file beside this module."""
+    here = Path(__file__).parent
+    header = (here / "release_header.sql").read_text(encoding="utf-8")
+    return (here / f"{name}.sql").read_text(encoding="utf-8").replace("{release_header}", header)
+
+
+# Independent restatements of the flattenings in DuckDB SQL over a table `releases`,
+# used to test the Spark code row for row.
+RELEASE_HEADER_SQL = (Path(__file__).parent / "release_header.sql").read_text(encoding="utf-8")
+AWARD_ROWS_SQL = _reference_sql("award_rows")
+ITEM_ROWS_SQL = _reference_sql("item_rows")
+SUPPLIED_AWARD_ROWS_SQL = _reference_sql("supplied_award_rows")
+
+
 def _calendar_columns() -> list[Column]:
     event_ts = parse_local_timestamp(release_date_text())
     return [event_ts.alias("event_ts"), F.year(event_ts).alias("year")]
