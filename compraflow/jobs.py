@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from compraflow.operators import filters, flatten, items, prototype, reports, search, spend
 from compraflow.plans import tables, views
 from compraflow.sources import lines, packages
+from compraflow.sources.parquet import read_table
 
 YEAR = 2024
 EXAMPLE_BUYER = "Ministerio de Salud Comunitaria"
@@ -29,15 +30,15 @@ TOP_ITEMS = 20
 
 
 def read_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir}/releases.parquet")
+    return read_table(spark, f"{tables_dir}/releases.parquet")
 
 
 def read_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir}/packages.parquet")
+    return read_table(spark, f"{tables_dir}/packages.parquet")
 
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir}/release_feed.parquet")
+    return read_table(spark, f"{tables_dir}/release_feed.parquet")
 
 
 def awards_of(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,9 +45,11 @@ ITEM_ROWS_SQL = _reference_sql("item_rows")
 SUPPLIED_AWARD_ROWS_SQL = _reference_sql("supplied_award_rows")
 
 
-def _calendar_columns() -> list[Column]:
-    event_ts = parse_local_timestamp(release_date_text())
-    return [event_ts.alias("event_ts"), F.year(event_ts).alias("year")]
+def _with_calendar(releases: DataFrame, *columns) -> DataFrame:
+    """Release rows with event_ts and year, the date text parsed once per row."""
+    staged = releases.select("*", release_date_text().alias("_date_text"))
+    dated = staged.select("*", parse_local_timestamp(F.col("_date_text")).alias("event_ts"))
+    return dated.select(*columns, "event_ts", F.year("event_ts").alias("year"))
 
 
 def resolve_release_date(releases: DataFrame) -> DataFrame:
@@ -57,13 +59,8 @@ def resolve_release_date(releases: DataFrame) -> DataFrame:
 
 def derive_calendar(releases: DataFrame) -> DataFrame:
     """One row per release: local event timestamp, year and month of its date text."""
-    event_ts = parse_local_timestamp(release_date_text())
-    return releases.select(
-        *RELEASE_KEY,
-        event_ts.alias("event_ts"),
-        F.year(event_ts).alias("year"),
-        F.month(event_ts).alias("month"),
-    )
+    dated = _with_calendar(releases, *RELEASE_KEY)
+    return dated.select(*RELEASE_KEY, "event_ts", "year", F.month("event_ts").alias("month"))
 
 
 def recover_tender_id(releases: DataFrame) -> DataFrame:
@@ -152,25 +149,54 @@ def _purchase_order(supplier: Column, names: Column, orders: Column) -> Column:
 
 
 def _release_header(releases: DataFrame, with_purchase_orders: bool = True) -> DataFrame:
-    """Release-level columns shared by every award row of the release."""
-    tender_id, description = recovered_process_id(F.col("tender.id"), F.col("contracts"))
-    title = F.col("tender.title")
-    submission = F.col("tender.submissionMethodDetails")
-    columns = [
+    """Release-level columns shared by every award row of the release.
+
+    Built in stages that refer to earlier results by name, so each costly
+    expression (date parsing, id recovery) is evaluated once per release rather
+    than once per use.
+    """
+    staged = releases.select(
         *RELEASE_KEY,
-        *_calendar_columns(),
-        tender_id.alias("tender_id"),
-        title.alias("title"),
+        release_date_text().alias("_date_text"),
+        F.col("tender.id").alias("_tender_id"),
+        F.col("tender.title").alias("title"),
         F.col("buyer.name").alias("buyer"),
-        description.alias("contract_description"),
-        submission.alias("submission_details"),
-        procurement_method(tender_id, title, submission, description).alias("method"),
+        F.col("tender.submissionMethodDetails").alias("submission_details"),
         "awards",
-    ]
+        "contracts",
+    )
+    tender_id, description = recovered_process_id(F.col("_tender_id"), F.col("contracts"))
+    extras = []
     if with_purchase_orders:
         names, orders = _purchase_order_index(F.col("awards"), F.col("contracts"))
-        columns += [names.alias("_po_names"), orders.alias("_po_ids")]
-    return releases.select(*columns)
+        extras = [names.alias("_po_names"), orders.alias("_po_ids")]
+    resolved = staged.select(
+        *RELEASE_KEY,
+        parse_local_timestamp(F.col("_date_text")).alias("event_ts"),
+        tender_id.alias("tender_id"),
+        "title",
+        "buyer",
+        description.alias("contract_description"),
+        "submission_details",
+        "awards",
+        *extras,
+    )
+    method = procurement_method(
+        F.col("tender_id"), F.col("title"), F.col("submission_details"), F.col("contract_description")
+    )
+    return resolved.select(
+        *RELEASE_KEY,
+        "event_ts",
+        F.year("event_ts").alias("year"),
+        "tender_id",
+        "title",
+        "buyer",
+        "contract_description",
+        "submission_details",
+        method.alias("method"),
+        "awards",
+        *(["_po_names", "_po_ids"] if with_purchase_orders else []),
+    )
 
 
 def flatten_awards(releases: DataFrame, keep_releases_without_awards: bool = False) -> DataFrame:
@@ -240,12 +266,21 @@ def flatten_supplied_awards(releases: DataFrame) -> DataFrame:
     Awards with no suppliers and releases without awards give no rows. The process
     id is taken as written (no recovery) and an invalid amount stays null.
     """
-    per_award = releases.select(
+    dated = _with_calendar(
+        releases,
         *RELEASE_KEY,
-        *_calendar_columns(),
         F.col("tender.id").alias("tender_id"),
         F.col("tender.title").alias("title"),
         F.col("buyer.name").alias("buyer"),
+        "awards",
+    )
+    per_award = dated.select(
+        *RELEASE_KEY,
+        "event_ts",
+        "year",
+        "tender_id",
+        "title",
+        "buyer",
         F.posexplode("awards").alias("award_pos", "award"),
     )
     per_supplier = per_award.select(
@@ -302,17 +337,21 @@ def flatten_items(releases: DataFrame) -> DataFrame:
     items; one without any date text keeps its items with a null year. Every
     item carries its release's whole award total in millions.
     """
-    date_text = release_date_text()
-    event_ts = parse_local_timestamp(date_text)
-    header = releases.select(
+    staged = releases.select(
         *RELEASE_KEY,
-        date_text.alias("_date_text"),
-        F.year(event_ts).alias("year"),
+        release_date_text().alias("_date_text"),
         F.col("buyer.name").alias("buyer"),
         F.col("tender.items").alias("_items"),
+        "awards",
+    )
+    dated = staged.select("*", parse_local_timestamp(F.col("_date_text")).alias("_event_ts"))
+    header = dated.where(F.col("_date_text").isNull() | F.col("_event_ts").isNotNull()).select(
+        *RELEASE_KEY,
+        F.year("_event_ts").alias("year"),
+        "buyer",
+        "_items",
         release_total_millions(F.col("awards")).alias("_total_m"),
-        event_ts.alias("_event_ts"),
-    ).where(F.col("_date_text").isNull() | F.col("_event_ts").isNotNull())
+    )
     exploded = header.select(
         *RELEASE_KEY, "year", "buyer", "_total_m", F.posexplode("_items").alias("item_pos", "item")
     )
