@@ -6,9 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits with an optional point and fraction (or a point and a
-# fraction), and an optional exponent.
-DECIMAL_TEXT = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
-_SURROUNDING_SPACE = r"(?U)^\s+|\s+$"
+# fraction), and an optional exponent, with white space around it; group 1 is the number.
+DECIMAL_TEXT = r"(?U)^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 AMOUNT_TYPE = "decimal(24,4)"
 MILLIONS_TYPE = "decimal(31,10)"
@@ -22,8 +21,8 @@ def parse_decimal(text: Column, data_type: str = AMOUNT_TYPE) -> Column:
     type (10^20 and beyond for DECIMAL(24,4)) give null, as do NaN, Infinity,
     grouped digits and any other text.
     """
-    trimmed = F.regexp_replace(text, _SURROUNDING_SPACE, "")
-    return F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.try_cast(data_type))
+    number = F.regexp_extract(text, DECIMAL_TEXT, 1)
+    return F.nullif(number, F.lit("")).try_cast(data_type)
 
 
 def decimal_or_zero(text: Column, data_type: str = AMOUNT_TYPE) -> Column:

@@ -36,42 +36,55 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (text == F.lit(""))
 
 
-def recovered_process_id(tender_id: Column, contracts: Column) -> tuple[Column, Column]:
-    """Process id and the contract description it was recovered from.
+def recovery_description(tender_id: Column, contracts: Column) -> Column:
+    """The text a missing process id is recovered from.
 
-    When the tender id is null or empty and the release has contracts, the first
-    contract's description (or '' when it has none) is searched for a process id.
-    Returns (tender_id, contract_description); the description is only set on
-    that branch.
+    When the tender id is null or empty and the release has contracts, this is
+    the first contract's description, or '' when it has none; otherwise null.
     """
     recovering = is_blank(tender_id) & (F.size(contracts) > 0)
-    description = F.coalesce(F.get(contracts, 0).getField("description"), F.lit(""))
-    found = F.regexp_extract(description, PROCESS_ID_IN_DESCRIPTION, 1)
-    recovered = F.when(recovering & (found != F.lit("")), found).otherwise(tender_id)
-    return recovered, F.when(recovering, description)
+    return F.when(recovering, F.coalesce(F.get(contracts, 0).getField("description"), F.lit("")))
+
+
+def recovered_id(tender_id: Column, description: Column) -> Column:
+    """The process id named in the recovery description, else the tender id as it is."""
+    found = F.nullif(F.regexp_extract(description, PROCESS_ID_IN_DESCRIPTION, 1), F.lit(""))
+    return F.coalesce(found, tender_id)
+
+
+def recovered_process_id(tender_id: Column, contracts: Column) -> tuple[Column, Column]:
+    """(process id, contract description) of a release in one step; see the two functions above."""
+    description = recovery_description(tender_id, contracts)
+    return recovered_id(tender_id, description), description
 
 
-def procurement_method(
-    tender_id: Column, title: Column, submission_details: Column, contract_description: Column
-) -> Column:
-    """Procurement method code of a process.
+def method_text(title: Column, submission_details: Column, contract_description: Column) -> Column:
+    """The non-empty texts of a process, lower-cased and joined by single spaces."""
+    texts = [F.when(~is_blank(t), F.lower(t)) for t in (title, submission_details, contract_description)]
+    return F.concat_ws(" ", *texts)
+
+
+def method_code(tender_id: Column) -> Column:
+    """The method code at the end of a process id, or null when there is none."""
+    return F.when(~is_blank(tender_id), F.nullif(F.regexp_extract(tender_id, METHOD_SUFFIX, 1), F.lit("")))
+
+
+def procurement_method(code: Column, text: Column) -> Column:
+    """Procurement method of a process from its id code and its joined texts.
 
     The code suffix of the process id wins (any 2 to 4 capitals). Otherwise the
-    non-empty texts are lower-cased and joined by single spaces and searched for
-    the direct-award phrases, then the public-tender phrases; else 'Otro'.
+    text is searched for the direct-award phrases, then the public-tender
+    phrases; else 'Otro'. Pass method_code(...) and method_text(...) as columns.
     """
-    suffix = F.regexp_extract(tender_id, METHOD_SUFFIX, 1)
-    texts = [F.when(~is_blank(t), F.lower(t)) for t in (title, submission_details, contract_description)]
-    joined = F.concat_ws(" ", *texts)
 
     def mentions(phrases: list[str]) -> Column:
         condition = F.lit(False)
         for phrase in phrases:
-            condition = condition | joined.contains(phrase)
+            condition = condition | text.contains(phrase)
         return condition
 
     return (
-        F.when(~is_blank(tender_id) & (suffix != F.lit("")), suffix)
+        F.when(code.isNotNull(), code)
         .when(mentions(DIRECT_AWARD_PHRASES), F.lit("CDI"))
         .when(mentions(PUBLIC_TENDER_PHRASES), F.lit("LPU"))
         .otherwise(F.lit(OTHER_METHOD))

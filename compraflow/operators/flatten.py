@@ -23,7 +23,15 @@ from pyspark.sql import functions as F
 
 from compraflow.functions.dates import parse_local_timestamp, release_date_text
 from compraflow.functions.numbers import AMOUNT_TYPE, decimal_or_zero, parse_decimal, to_millions
-from compraflow.functions.text import is_blank, procurement_method, recovered_process_id
+from compraflow.functions.text import (
+    is_blank,
+    method_code,
+    method_text,
+    procurement_method,
+    recovered_id,
+    recovered_process_id,
+    recovery_description,
+)
 from compraflow.schema import AWARD_COLUMNS, ITEM_COLUMNS, RELEASE_KEY, SUPPLIED_AWARD_COLUMNS
 
 RELEASE_TOTAL_TYPE = "decimal(35,10)"
@@ -165,26 +173,31 @@ def _release_header(releases: DataFrame, with_purchase_orders: bool = True) -> D
         "awards",
         "contracts",
     )
-    tender_id, description = recovered_process_id(F.col("_tender_id"), F.col("contracts"))
     extras = []
     if with_purchase_orders:
         names, orders = _purchase_order_index(F.col("awards"), F.col("contracts"))
         extras = [names.alias("_po_names"), orders.alias("_po_ids")]
-    resolved = staged.select(
+    described = staged.select(
         *RELEASE_KEY,
         parse_local_timestamp(F.col("_date_text")).alias("event_ts"),
-        tender_id.alias("tender_id"),
+        "_tender_id",
         "title",
         "buyer",
-        description.alias("contract_description"),
+        recovery_description(F.col("_tender_id"), F.col("contracts")).alias("contract_description"),
         "submission_details",
         "awards",
         *extras,
     )
-    method = procurement_method(
-        F.col("tender_id"), F.col("title"), F.col("submission_details"), F.col("contract_description")
+    resolved = described.select(
+        "*", recovered_id(F.col("_tender_id"), F.col("contract_description")).alias("tender_id")
+    ).drop("_tender_id")
+    classified = resolved.select(
+        "*",
+        method_code(F.col("tender_id")).alias("_method_code"),
+        method_text(F.col("title"), F.col("submission_details"), F.col("contract_description")).alias("_method_text"),
     )
-    return resolved.select(
+    method = procurement_method(F.col("_method_code"), F.col("_method_text"))
+    return classified.select(
         *RELEASE_KEY,
         "event_ts",
         F.year("event_ts").alias("year"),

@@ -1,0 +1,30 @@
+"""Joins whose small side is broadcast only after its size has been checked."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a join side small enough to ship to every task.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def join_checked(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join left with right, broadcasting right only when it has at most max_broadcast_rows rows.
+
+    Broadcasting the small side keeps a key that holds a large share of the left
+    rows (one huge file, one hot buyer) from landing in a single task. When right
+    is larger, the join is left to a shuffle, where adaptive execution splits
+    skewed partitions. right is counted once; cache it first when it is costly to
+    compute.
+    """
+    small = right.count() <= max_broadcast_rows
+    return left.join(F.broadcast(right) if small else right, list(on), how)

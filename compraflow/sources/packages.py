@@ -64,7 +64,7 @@ def parse_packages(packages: DataFrame) -> DataFrame:
         "_readable",
         F.posexplode_outer(F.when(F.col("_readable"), F.col("_releases"))).alias("_pos", "_element"),
     ).where(F.col("_pos").isNotNull() | ~F.col("_readable"))
-    checked = with_parsed_release(elements, F.to_json(F.col("_element")))
+    checked = with_parsed_release(elements, F.to_json(F.col("_element")), well_formed=True)
     kind = (
         F.when(~F.col("_readable"), F.lit(REJECTED_PACKAGE))
         .when(~F.col("_valid"), F.lit(REJECTED_RELEASE))

@@ -37,17 +37,20 @@ def single_json_object(text: Column) -> Column:
     return text.rlike(r"^\s*\{") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
 
 
-def with_parsed_release(df: DataFrame, text: Column) -> DataFrame:
+def with_parsed_release(df: DataFrame, text: Column, well_formed: bool = False) -> DataFrame:
     """df with two more columns: _valid (never null) and _release (every leaf as text).
 
     _release is meaningful only where _valid is true. The JSON text is parsed
     once per row; the two steps keep the parse from being repeated per use.
+    Pass well_formed=True when the text is known to be one well-formed JSON value
+    (for example to_json of a VARIANT); only its being an object is then checked.
     """
-    cleaned = strip_byte_order_mark(text)
+    cleaned = text if well_formed else strip_byte_order_mark(text)
+    whole = cleaned.startswith("{") if well_formed else single_json_object(cleaned)
     parsed = df.select(
         "*",
         F.from_json(cleaned, RELEASE_JSON_DDL, _JSON_OPTIONS).alias("_parsed"),
-        single_json_object(cleaned).alias("_single"),
+        whole.alias("_single"),
     )
     body = F.col("_parsed")
     valid = F.coalesce(

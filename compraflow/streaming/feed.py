@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from compraflow.operators.flatten import flatten_all_releases, flatten_items
+from compraflow.operators.joins import join_checked
 from compraflow.schema import (
     AWARD_COLUMNS,
     AWARDS_DDL,
@@ -73,14 +74,14 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int, *partitions: str)
     )
 
 
-def first_deliveries(batch: DataFrame, ingested: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of the earliest delivery of each file name not ingested before.
+def new_deliveries(batch: DataFrame, ingested: DataFrame) -> DataFrame:
+    """(file_name, arrived_at) of the earliest delivery of each file name not ingested before.
 
-    Returns (rows, deliveries): the kept feed rows and their (file_name, arrived_at).
+    A partial aggregate per file name, so a file holding a large share of the
+    batch's rows costs no more than any other.
     """
     earliest = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-    new = earliest.join(ingested.select("file_name"), "file_name", "left_anti")
-    return batch.join(new, ["file_name", "arrived_at"], "left_semi"), new
+    return earliest.join(ingested.select("file_name"), "file_name", "left_anti")
 
 
 def process_feed_batch(batch: DataFrame, batch_id: int, outputs: FeedOutputs) -> None:
@@ -88,7 +89,9 @@ def process_feed_batch(batch: DataFrame, batch_id: int, outputs: FeedOutputs) ->
     spark = batch.sparkSession
     registry = spark.read.schema(DELIVERIES_DDL).parquet(outputs.deliveries)
     ingested = registry.where(F.col("batch_id") < F.lit(batch_id))
-    kept, new = first_deliveries(batch.select(*FEED_COLUMNS), ingested)
+    rows = batch.select(*FEED_COLUMNS).persist()
+    new = new_deliveries(rows, ingested).persist()
+    kept = join_checked(rows, new, ["file_name", "arrived_at"], "left_semi")
     parsed = parse_release_lines(kept).persist()
     try:
         releases = parsed.where(F.col("_valid")).select("source", "release_pos", *RELEASE_BODY_FIELDS)
@@ -97,7 +100,8 @@ def process_feed_batch(batch: DataFrame, batch_id: int, outputs: FeedOutputs) ->
         _overwrite_batch(parsed.where(~F.col("_valid")).select(*FEED_COLUMNS), outputs.quarantine, batch_id)
         _overwrite_batch(new, outputs.deliveries, batch_id)
     finally:
-        parsed.unpersist()
+        for cached in (parsed, new, rows):
+            cached.unpersist()
 
 
 def _prepare(spark: SparkSession, outputs: FeedOutputs) -> None:
