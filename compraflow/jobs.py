@@ -148,6 +148,14 @@ def filter_amount_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Sources, quarantines and table loads.
 
 
+def scan_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return packages.scan_packages(read_packages(spark, tables_dir))
+
+
+def scan_release_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.scan_release_lines(read_feed(spark, tables_dir))
+
+
 def reject_malformed_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packages.reject_malformed_packages(read_packages(spark, tables_dir))
 
