@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from compraflow.operators.filters import filter_year
 from compraflow.operators.ranking import top_k
+from compraflow.operators.reuse import computed_once
 
 # Measure name -> (item column, type of its sums).
 MEASURES = {
@@ -58,45 +59,74 @@ def top_items(
     return top_k(totals, _item_order(by_buyer), k)
 
 
-def _buyer_detail(items: DataFrame, year: int, measure: str) -> DataFrame:
-    """Per (item, buyer) sums of one year, null buyer kept as its own group."""
+def buyer_detail(items: DataFrame, year: int, measure: str = "amount") -> DataFrame:
+    """Per (item, buyer) sums of one year, the null buyer kept as its own group.
+
+    Besides value, each group carries rows (item rows in it) and named (rows with
+    a buyer). Rankings of items, per-buyer breakdowns and the page flags are all
+    derived from this one small aggregate, which callers that read it more than
+    once compute once (compraflow.operators.reuse.computed_once).
+    """
     column, total_type = _measure(measure)
     return (
         filter_year(items, year)
         .groupBy(*ITEM_KEY, "buyer")
-        .agg(F.sum(column).cast(total_type).alias("value"))
+        .agg(
+            F.sum(column).cast(total_type).alias("value"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count("buyer").alias("named"),
+        )
     )
 
 
+def leading_keys(detail: DataFrame, measure: str, k: int) -> DataFrame:
+    """The k leading (item_code, item_description) of a buyer detail, with item_rank."""
+    _, total_type = _measure(measure)
+    keys = detail.groupBy(*ITEM_KEY).agg(F.sum("value").cast(total_type).alias("total"))
+    return top_k(keys, _item_order(False), k, rank_col="item_rank")
+
+
 def top_item_keys(items: DataFrame, year: int, measure: str = "amount", k: int = 20) -> DataFrame:
     """The k leading (item_code, item_description) keys with their rank (null buyers count)."""
-    _, total_type = _measure(measure)
-    totals = (
-        _buyer_detail(items, year, measure)
-        .groupBy(*ITEM_KEY)
-        .agg(F.sum("value").cast(total_type).alias("total"))
+    return leading_keys(buyer_detail(items, year, measure), measure, k)
+
+
+def breakdown_of(detail: DataFrame, leading: DataFrame) -> DataFrame:
+    """Rows of a buyer detail with a buyer whose item is among the leading keys.
+
+    The leading keys are at most k rows, so they are broadcast.
+    """
+    return (
+        detail.where(F.col("named") > 0)
+        .join(F.broadcast(leading.select("item_rank", *ITEM_KEY)), ITEM_KEY)
+        .select("item_rank", *ITEM_KEY, "buyer", "value")
     )
-    return top_k(totals, _item_order(False), k, rank_col="item_rank")
 
 
 def top_items_breakdown(items: DataFrame, year: int, measure: str = "amount", k: int = 20) -> DataFrame:
     """Per-buyer totals for every buyer of the year's k leading items.
 
     The leading items are ranked with null buyers counted; the breakdown lists
-    each non-null buyer of those items, so it can exceed k rows. The k keys are
-    joined by broadcast: their number is bounded by k, not by the data.
+    each non-null buyer of those items, so it can exceed k rows.
     """
-    detail = _buyer_detail(items, year, measure)
+    detail = computed_once(buyer_detail(items, year, measure))
+    return breakdown_of(detail, leading_keys(detail, measure, k))
+
+
+def description_totals_of(detail: DataFrame, leading: DataFrame, measure: str) -> DataFrame:
+    """The breakdown summed by description alone, one row per leading description."""
     _, total_type = _measure(measure)
-    keys = (
-        detail.groupBy(*ITEM_KEY)
-        .agg(F.sum("value").cast(total_type).alias("total"))
+    by_description = leading.groupBy("item_description").agg(F.min("item_rank").alias("item_rank"))
+    sums = (
+        breakdown_of(detail, leading)
+        .groupBy("item_description")
+        .agg(F.sum("value").alias("_sum"))
     )
-    leading = top_k(keys, _item_order(False), k, rank_col="item_rank").select("item_rank", *ITEM_KEY)
-    return (
-        detail.where(F.col("buyer").isNotNull())
-        .join(F.broadcast(leading), ITEM_KEY)
-        .select("item_rank", *ITEM_KEY, "buyer", "value")
+    zero = F.lit(0).cast(total_type)
+    return by_description.join(sums, "item_description", "left").select(
+        F.col("item_rank").cast("int").alias("item_rank"),
+        "item_description",
+        F.coalesce(F.col("_sum"), zero).cast(total_type).alias("total"),
     )
 
 
@@ -106,25 +136,34 @@ def item_description_totals(items: DataFrame, year: int, measure: str = "amount"
     Leading codes that share a description merge into one row, ranked by the best
     of their ranks; a description whose items have no buyer rows gets exactly 0.
     """
+    detail = computed_once(buyer_detail(items, year, measure))
+    return description_totals_of(detail, leading_keys(detail, measure, k), measure)
+
+
+def top_of_detail(detail: DataFrame, measure: str, by_buyer: bool, k: int) -> DataFrame:
+    """The k leading items, or item and buyer pairs, of a buyer detail."""
     _, total_type = _measure(measure)
-    detail = _buyer_detail(items, year, measure)
-    keys = detail.groupBy(*ITEM_KEY).agg(F.sum("value").cast(total_type).alias("total"))
-    leading = top_k(keys, _item_order(False), k, rank_col="item_rank")
-    by_description = leading.groupBy("item_description").agg(F.min("item_rank").alias("item_rank"))
-    sums = (
-        detail.where(F.col("buyer").isNotNull())
-        .join(F.broadcast(leading.select(*ITEM_KEY)), ITEM_KEY)
-        .groupBy("item_description")
-        .agg(F.sum("value").alias("_sum"))
+    if by_buyer:
+        totals = detail.where(F.col("named") > 0).select(*ITEM_KEY, "buyer", F.col("value").alias("total"))
+    else:
+        totals = detail.groupBy(*ITEM_KEY).agg(F.sum("value").cast(total_type).alias("total"))
+    return top_k(totals, _item_order(by_buyer), k)
+
+
+def flags_of(detail: DataFrame, measure: str, by_buyer: bool, k: int) -> DataFrame:
+    """no_items and top_sum_zero of a buyer detail, as one row.
+
+    The row counts and the leading totals are stacked and summed in one
+    aggregate, so both come from the same computation of the detail.
+    """
+    _, total_type = _measure(measure)
+    counts = detail.select(F.col("rows").alias("_rows"), F.lit(None).cast(total_type).alias("_top"))
+    leading = top_of_detail(detail, measure, by_buyer, k).select(
+        F.lit(0).cast("long").alias("_rows"), F.col("total").alias("_top")
     )
-    zero = F.lit(0).cast(total_type)
-    return (
-        by_description.join(sums, "item_description", "left")
-        .select(
-            F.col("item_rank").cast("int").alias("item_rank"),
-            "item_description",
-            F.coalesce(F.col("_sum"), zero).cast(total_type).alias("total"),
-        )
+    return counts.unionByName(leading).agg(
+        (F.coalesce(F.sum("_rows"), F.lit(0)) == 0).alias("no_items"),
+        (F.coalesce(F.sum("_top"), F.lit(0)) == 0).alias("top_sum_zero"),
     )
 
 
@@ -136,8 +175,4 @@ def item_measure_check(
     no_items: the year has no item rows. top_sum_zero: the k leading totals add up
     to exactly 0, which includes having no groups at all.
     """
-    top_sum = top_items(items, year, measure, by_buyer, k).agg(F.sum("total")).scalar()
-    return filter_year(items, year).agg(
-        (F.count(F.lit(1)) == 0).alias("no_items"),
-        (F.coalesce(top_sum, F.lit(0)) == 0).alias("top_sum_zero"),
-    )
+    return flags_of(computed_once(buyer_detail(items, year, measure)), measure, by_buyer, k)

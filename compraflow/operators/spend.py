@@ -145,3 +145,49 @@ def top_awards(awards: DataFrame, year: int, k: int = 30) -> DataFrame:
     ]
     ranked = top_k(filter_year(awards, year), order, k)
     return ranked.select("rank", "event_ts", "tender_id", "title", "buyer", "supplier", "amount_m")
+
+
+def spend_cube(awards: DataFrame) -> DataFrame:
+    """Sum of amount_m per (year, month, method, buyer), with named = rows with a buyer.
+
+    A small table (years x months x methods x buyers) from which the overview
+    sections are derived with conditional sums, so one scan of the award rows
+    serves all of them when the cube is computed once.
+    """
+    return awards.groupBy("year", F.month("event_ts").alias("month"), "method", "buyer").agg(
+        F.sum("amount_m").cast(TOTAL_TYPE).alias("total_m"),
+        F.count("buyer").alias("named"),
+    )
+
+
+def _in_year(year: int):
+    return F.sum(F.when(F.col("year") == F.lit(year), F.col("total_m"))).cast(TOTAL_TYPE)
+
+
+def cube_method_totals(cube: DataFrame, year: int) -> DataFrame:
+    """spend_by_method from a spend cube."""
+    return cube.groupBy("method").agg(_in_year(year).alias("total_m")).where(F.col("total_m").isNotNull())
+
+
+def cube_monthly(cube: DataFrame, year: int) -> DataFrame:
+    """monthly_spend from a spend cube."""
+    return cube.groupBy("month").agg(_in_year(year).alias("total_m")).where(F.col("total_m").isNotNull())
+
+
+def cube_method_share(cube: DataFrame, year: int) -> DataFrame:
+    """method_share from a spend cube."""
+    positive = cube_method_totals(cube, year).where(F.col("total_m") > 0)
+    grand = F.sum(F.col("total_m").cast("double")).over(Window.partitionBy(F.lit(0)))
+    return positive.select("method", "total_m", (F.col("total_m").cast("double") / grand).alias("share"))
+
+
+def cube_top_buyers(cube: DataFrame, year: int | None, k: int) -> DataFrame:
+    """top_buyers from a spend cube: one year, or every row when year is None."""
+    total = _in_year(year) if year is not None else F.sum("total_m").cast(TOTAL_TYPE)
+    totals = (
+        cube.groupBy("buyer")
+        .agg(total.alias("total_m"), F.sum("named").alias("_named"))
+        .where(F.col("total_m").isNotNull() & (F.col("_named") > 0))
+        .select("buyer", "total_m")
+    )
+    return top_k(totals, [F.desc("total_m"), F.asc("buyer")], k)

@@ -1,10 +1,12 @@
 """Whole pages as one long-format DataFrame each.
 
-A page is several small results (totals, rankings, flags). Each section is
-computed by its own operator and the sections are stacked with unionByName
-into one table with a `section` column, so a page is one Spark job whose
-sections share scans where their plans coincide. Columns a section does not use
-are null.
+A page is several small results (totals, rankings, flags). The sections of a
+page are derived from one shared aggregate where they can be (a spend cube for
+the overview, a per-item-and-buyer detail for the item page) and stacked with
+unionByName into one table with a `section` column. The shared aggregate is
+small and computed once (compraflow.operators.reuse.computed_once), so the data
+are scanned and flattened once for all those sections. Columns a section does
+not use are null.
 """
 
 from __future__ import annotations
@@ -14,10 +16,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from compraflow.operators.items import item_description_totals, item_measure_check, top_items, top_items_breakdown
+from compraflow.operators.items import (
+    leading_keys,
+    breakdown_of,
+    buyer_detail,
+    description_totals_of,
+    flags_of,
+    top_of_detail,
+)
+from compraflow.operators.reuse import computed_once
 from compraflow.operators.prototype import amount_bounds, facet_statuses, filtered_monthly_spend, filtered_top_buyers
 from compraflow.operators.filters import filter_multi_select
-from compraflow.operators.spend import method_share, monthly_spend, spend_by_method, top_awards, top_buyers
+from compraflow.operators.spend import (
+    cube_method_share,
+    cube_method_totals,
+    cube_monthly,
+    cube_top_buyers,
+    spend_cube,
+    top_awards,
+)
 
 OVERVIEW_DDL = (
     "section STRING, position INT, label STRING, total_m DECIMAL(38,10), share DOUBLE, "
@@ -55,22 +72,24 @@ def yearly_overview(awards: DataFrame, year: int, top_year: int = 10, top_all: i
     """The overview page of one year.
 
     Sections: method_totals, monthly_spend, method_share, top_buyers_year,
-    top_buyers_all_time and top_awards.
+    top_buyers_all_time and top_awards. The first five derive from one spend
+    cube, so the award rows are scanned once for them and once for the top awards.
     """
     c = F.col
+    cube = computed_once(spend_cube(awards))
     parts = [
-        _shape(spend_by_method(awards, year), OVERVIEW_DDL, "method_totals", label=c("method"), total_m=c("total_m")),
-        _shape(monthly_spend(awards, year), OVERVIEW_DDL, "monthly_spend", position=c("month"), total_m=c("total_m")),
+        _shape(cube_method_totals(cube, year), OVERVIEW_DDL, "method_totals", label=c("method"), total_m=c("total_m")),
+        _shape(cube_monthly(cube, year), OVERVIEW_DDL, "monthly_spend", position=c("month"), total_m=c("total_m")),
         _shape(
-            method_share(awards, year), OVERVIEW_DDL, "method_share",
+            cube_method_share(cube, year), OVERVIEW_DDL, "method_share",
             label=c("method"), total_m=c("total_m"), share=c("share"),
         ),
         _shape(
-            top_buyers(awards, year, top_year), OVERVIEW_DDL, "top_buyers_year",
+            cube_top_buyers(cube, year, top_year), OVERVIEW_DDL, "top_buyers_year",
             position=c("rank"), label=c("buyer"), total_m=c("total_m"),
         ),
         _shape(
-            top_buyers(awards, None, top_all), OVERVIEW_DDL, "top_buyers_all_time",
+            cube_top_buyers(cube, None, top_all), OVERVIEW_DDL, "top_buyers_all_time",
             position=c("rank"), label=c("buyer"), total_m=c("total_m"),
         ),
         _shape(
@@ -89,23 +108,25 @@ def item_ranking_view(
 
     Sections: top (items, or item and buyer pairs with by_buyer), breakdown (every
     buyer of the leading items), description_totals, and the two flags no_items
-    and top_sum_zero.
+    and top_sum_zero. All sections derive from one per-(item, buyer) aggregate.
     """
     c = F.col
-    flags = item_measure_check(items, year, measure, by_buyer, k)
+    detail = computed_once(buyer_detail(items, year, measure))
+    leading = leading_keys(detail, measure, k)
+    flags = flags_of(detail, measure, by_buyer, k)
     parts = [
         _shape(
-            top_items(items, year, measure, by_buyer, k), ITEM_PAGE_DDL, "top",
+            top_of_detail(detail, measure, by_buyer, k), ITEM_PAGE_DDL, "top",
             position=c("rank"), item_code=c("item_code"), item_description=c("item_description"),
             buyer=c("buyer") if by_buyer else F.lit(None), value=c("total"),
         ),
         _shape(
-            top_items_breakdown(items, year, measure, k), ITEM_PAGE_DDL, "breakdown",
+            breakdown_of(detail, leading), ITEM_PAGE_DDL, "breakdown",
             position=c("item_rank"), item_code=c("item_code"), item_description=c("item_description"),
             buyer=c("buyer"), value=c("value"),
         ),
         _shape(
-            item_description_totals(items, year, measure, k), ITEM_PAGE_DDL, "description_totals",
+            description_totals_of(detail, leading, measure), ITEM_PAGE_DDL, "description_totals",
             position=c("item_rank"), item_description=c("item_description"), value=c("total"),
         ),
         _shape(flags, ITEM_PAGE_DDL, "no_items", flag=c("no_items")),
