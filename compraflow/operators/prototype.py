@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from compraflow.operators.filters import filter_amount_range, filter_multi_select
+from compraflow.operators.filters import filter_multi_select
 from compraflow.operators.ranking import top_k
 from compraflow.operators.search import first_seen_order
 
@@ -40,12 +40,12 @@ def _chosen_rows(
 ) -> DataFrame:
     """Rows kept by the list filters, then by the default amount range.
 
-    The range is 0 to the largest amount over all rows, taken as a scalar
-    subquery; it drops null and negative amounts.
+    The default range runs from 0 to the largest amount of all rows. No amount
+    exceeds the largest one, so the range keeps exactly the rows whose amount is
+    present and not negative; that needs no second pass to find the maximum.
     """
-    high = rows.select(F.max("amount")).scalar()
     chosen = filter_multi_select(rows, year, buyers, suppliers, statuses)
-    return filter_amount_range(chosen, 0, high)
+    return chosen.where(F.col("amount") >= 0)
 
 
 def filtered_monthly_spend(
@@ -83,3 +83,59 @@ def filtered_top_buyers(
         .agg(F.sum("amount").cast(SUM_TYPE).alias("total"))
     )
     return top_k(totals, [F.desc("total"), F.asc("buyer")], k)
+
+
+def prototype_cube(rows: DataFrame) -> DataFrame:
+    """A small aggregate of the prototype rows from which its whole page is derived.
+
+    One row per (buyer, supplier, award_status, year, month) with the sum and
+    count of non-negative amounts, the largest amount and the earliest row key.
+    """
+    kept = F.col("amount") >= 0
+    key = F.struct(*[F.col(c) for c in ("source", "release_pos", "award_pos", "supplier_pos")])
+    return rows.groupBy(
+        "buyer", "supplier", "award_status", "year", F.month("event_ts").alias("month")
+    ).agg(
+        F.sum(F.when(kept, F.col("amount"))).cast(SUM_TYPE).alias("kept_total"),
+        F.count(F.when(kept, F.lit(1))).alias("kept_rows"),
+        F.max("amount").cast("decimal(24,4)").alias("max_amount"),
+        F.min(key).alias("first_key"),
+    )
+
+
+def prototype_chosen(cube: DataFrame, year, buyers, suppliers, statuses) -> DataFrame:
+    """Cells of a prototype cube kept by the list filters and the default range."""
+    return filter_multi_select(cube, year, buyers, suppliers, statuses).where(F.col("kept_rows") > 0)
+
+
+def prototype_monthly(cube: DataFrame, year, buyers, suppliers, statuses) -> DataFrame:
+    """filtered_monthly_spend from a prototype cube."""
+    return (
+        prototype_chosen(cube, year, buyers, suppliers, statuses)
+        .where(F.col("month").isNotNull())
+        .groupBy("month")
+        .agg(F.sum("kept_total").cast(SUM_TYPE).alias("total"))
+    )
+
+
+def prototype_top_buyers(cube: DataFrame, year, buyers, suppliers, statuses, k: int) -> DataFrame:
+    """filtered_top_buyers from a prototype cube."""
+    totals = (
+        prototype_chosen(cube, year, buyers, suppliers, statuses)
+        .where(F.col("buyer").isNotNull())
+        .groupBy("buyer")
+        .agg(F.sum("kept_total").cast(SUM_TYPE).alias("total"))
+    )
+    return top_k(totals, [F.desc("total"), F.asc("buyer")], k)
+
+
+def prototype_statuses(cube: DataFrame) -> DataFrame:
+    """facet_statuses from a prototype cube: statuses in the order they first appear."""
+    firsts = (
+        cube.where(F.col("award_status").isNotNull())
+        .groupBy("award_status")
+        .agg(F.min("first_key").alias("_first"))
+    )
+    return firsts.select(
+        "award_status", F.row_number().over(Window.orderBy("_first")).cast("int").alias("position")
+    )

@@ -25,7 +25,12 @@ from compraflow.operators.items import (
     top_of_detail,
 )
 from compraflow.operators.reuse import computed_once
-from compraflow.operators.prototype import amount_bounds, facet_statuses, filtered_monthly_spend, filtered_top_buyers
+from compraflow.operators.prototype import (
+    prototype_cube,
+    prototype_monthly,
+    prototype_statuses,
+    prototype_top_buyers,
+)
 from compraflow.operators.filters import filter_multi_select
 from compraflow.operators.spend import (
     cube_method_share,
@@ -146,25 +151,27 @@ def prototype_view(
     """The filter prototype page over supplier award rows.
 
     Sections: status_choices (first-seen order), buyer_choices (distinct buyers of
-    the rows, sorted), amount_low and amount_high (the default range),
-    monthly_spend and top_buyers for the chosen lists and the default range.
+    the year, or of all rows without one), amount_low and amount_high (the default
+    range), monthly_spend and top_buyers for the chosen lists and the default
+    range. All sections derive from one small prototype cube, computed once.
     """
     c = F.col
-    bounds = amount_bounds(rows)
-    buyers_seen = (
-        filter_multi_select(rows, year).where(c("buyer").isNotNull()).select("buyer").distinct()
+    cube = computed_once(prototype_cube(rows))
+    bounds = cube.agg(
+        F.lit(0).cast("decimal(24,4)").alias("low"), F.max("max_amount").cast("decimal(24,4)").alias("high")
     )
+    buyers_seen = filter_multi_select(cube, year).where(c("buyer").isNotNull()).select("buyer").distinct()
     parts = [
-        _shape(facet_statuses(rows), PROTOTYPE_DDL, "status_choices", position=c("position"), label=c("award_status")),
+        _shape(prototype_statuses(cube), PROTOTYPE_DDL, "status_choices", position=c("position"), label=c("award_status")),
         _shape(buyers_seen, PROTOTYPE_DDL, "buyer_choices", label=c("buyer")),
         _shape(bounds, PROTOTYPE_DDL, "amount_low", value=c("low")),
         _shape(bounds, PROTOTYPE_DDL, "amount_high", value=c("high")),
         _shape(
-            filtered_monthly_spend(rows, year, buyers, suppliers, statuses), PROTOTYPE_DDL, "monthly_spend",
+            prototype_monthly(cube, year, buyers, suppliers, statuses), PROTOTYPE_DDL, "monthly_spend",
             position=c("month"), value=c("total"),
         ),
         _shape(
-            filtered_top_buyers(rows, year, buyers, suppliers, statuses, k), PROTOTYPE_DDL, "top_buyers",
+            prototype_top_buyers(cube, year, buyers, suppliers, statuses, k), PROTOTYPE_DDL, "top_buyers",
             position=c("rank"), label=c("buyer"), value=c("total"),
         ),
     ]
