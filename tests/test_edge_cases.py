@@ -108,3 +108,27 @@ def test_item_page_flags(spark):
     empty = views.item_ranking_view(item_rows, 1990)
     flags = {r.section: r.flag for r in empty.where(F.col("flag").isNotNull()).collect()}
     assert flags == {"no_items": True, "top_sum_zero": True}
+
+
+def test_prototype_page_agrees_with_its_operators(spark, data_dir):
+    import os
+
+    from compraflow import jobs
+    from compraflow.operators import prototype
+    from tests.compare import row_multiset
+
+    tables_dir = os.path.join(data_dir, "odd")
+    page = jobs.prototype_view(spark, tables_dir)
+    rows = jobs.supplied_of(spark, tables_dir)
+
+    def section(name, *cols):
+        return row_multiset(page.where(F.col("section") == name).select(*cols).collect())
+
+    chosen = (None, jobs.CHOSEN_BUYERS, (), jobs.CHOSEN_STATUSES)
+    monthly = prototype.filtered_monthly_spend(rows, *chosen).select("month", "total")
+    top = prototype.filtered_top_buyers(rows, *chosen).select("rank", "buyer", "total")
+    statuses = prototype.facet_statuses(rows).select("position", "award_status")
+    assert section("monthly_spend", "position", "value") == row_multiset(monthly.collect())
+    assert section("top_buyers", "position", "label", "value") == row_multiset(top.collect())
+    assert section("status_choices", "position", "label") == row_multiset(statuses.collect())
+    assert page.where("section = 'amount_high'").first().value == prototype.amount_bounds(rows).first().high
