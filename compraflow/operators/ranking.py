@@ -44,8 +44,12 @@ def number_rows(df: DataFrame, order: Sequence[Column], position_col: str = "pos
     checkpoint directory so that the counts and the rows agree even if a task is
     recomputed.
     """
-    tagged = df.orderBy(*order).select(
-        "*",
+    # The last sort key tells apart rows that tie completely (copies of one row),
+    # so the range partitioner can split even a group of copies that holds a
+    # large share of the rows instead of sending all of it to one task.
+    spread_ties = df.select("*", F.monotonically_increasing_id().alias("_tie"))
+    tagged = spread_ties.orderBy(*order, "_tie").select(
+        *df.columns,
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_row"),
     )

@@ -38,3 +38,19 @@ def test_top_k_breaks_ties_by_the_given_order(spark):
     df = _numbers(spark, 100)
     ranked = top_k(df, [F.desc("v"), F.asc("i")], 5).collect()
     assert [(r.rank, r.v, r.i) for r in ranked] == [(1, 12, 12), (2, 12, 25), (3, 12, 38), (4, 12, 51), (5, 12, 64)]
+
+
+def test_number_rows_splits_a_large_group_of_copies(spark):
+    # made-up rows: most of them are copies of one row
+    copies = spark.range(5000).select(F.lit(7).alias("v"))
+    others = spark.range(100).select((F.col("id") + 100).alias("v"))
+    # keep small partitions apart, as they would be at scale
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = number_rows(copies.unionByName(others), [F.asc("v")])
+        sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+        positions = sorted(r.position for r in numbered.collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert max(sizes) < 5000
+    assert positions == list(range(1, 5101))
