@@ -4,6 +4,7 @@ All bodies here are made up for the tests, including the deliberately broken one
 """
 
 import json
+import os
 from datetime import datetime
 from decimal import Decimal
 
@@ -127,3 +128,27 @@ def test_duplicated_release_counts_twice(spark):
     awards = flatten.flatten_awards(doubled)
     assert awards.count() == 6
     assert awards.agg(F.sum("amount_m")).first()[0] == Decimal("12")
+
+
+def test_package_files_are_read_whole(spark, scratch):
+    good = json.dumps({"releases": GOLDEN_RELEASES}, ensure_ascii=False, indent=2)
+    with open(f"{scratch}/good.json", "w", encoding="utf-8") as handle:
+        handle.write(good)
+    with open(f"{scratch}/broken.json", "w", encoding="utf-8") as handle:
+        handle.write(good[: len(good) // 2])
+    frame = packages.read_package_files(spark, f"{scratch}/*.json")
+    assert sorted(os.path.basename(r.uri) for r in frame.collect()) == ["broken.json", "good.json"]
+    assert packages.scan_packages(frame).count() == len(GOLDEN_RELEASES)
+    rejected = packages.reject_malformed_packages(frame).collect()
+    assert [(os.path.basename(r.source), r.kind) for r in rejected] == [("broken.json", "package")]
+
+
+def test_feed_files_are_numbered_by_line(spark, scratch):
+    body = [json.dumps(r, ensure_ascii=False) for r in GOLDEN_RELEASES[:3]] + ['{"tender": "oops"}']
+    with open(f"{scratch}/feed.jsonl", "w", encoding="utf-8") as handle:
+        handle.write("\n".join(body) + "\n")
+    feed = lines.read_feed_files(spark, f"{scratch}/feed.jsonl")
+    rows = sorted((r.line_no, r.body) for r in feed.collect())
+    assert rows == list(enumerate(body, start=1))
+    assert [r.release_pos for r in lines.scan_release_lines(feed).orderBy("release_pos").collect()] == [0, 1, 2]
+    assert [r.line_no for r in lines.quarantine_release_lines(feed).collect()] == [4]
