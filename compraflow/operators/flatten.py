@@ -38,16 +38,17 @@ RELEASE_TOTAL_TYPE = "decimal(35,10)"
 ITEM_DESCRIPTION_LENGTH = 80
 
 
+_SQL_DIR = Path(__file__).parent
+
+# Independent restatements of the flattenings in DuckDB SQL over a table `releases`,
+# kept in the .sql files beside this module and used to test the Spark code row for row.
+RELEASE_HEADER_SQL = (_SQL_DIR / "release_header.sql").read_text(encoding="utf-8")
+
+
 def _reference_sql(name: str) -> str:
-    """DuckDB SQL restating a flattening, read from the .sql file beside this module."""
-    here = Path(__file__).parent
-    header = (here / "release_header.sql").read_text(encoding="utf-8")
-    return (here / f"{name}.sql").read_text(encoding="utf-8").replace("{release_header}", header)
+    return (_SQL_DIR / f"{name}.sql").read_text(encoding="utf-8").replace("{release_header}", RELEASE_HEADER_SQL)
 
 
-# Independent restatements of the flattenings in DuckDB SQL over a table `releases`,
-# used to test the Spark code row for row.
-RELEASE_HEADER_SQL = (Path(__file__).parent / "release_header.sql").read_text(encoding="utf-8")
 AWARD_ROWS_SQL = _reference_sql("award_rows")
 ITEM_ROWS_SQL = _reference_sql("item_rows")
 SUPPLIED_AWARD_ROWS_SQL = _reference_sql("supplied_award_rows")
@@ -133,17 +134,21 @@ def _purchase_order_index(awards: Column, contracts: Column) -> tuple[Column, Co
             contracts, lambda c: c.isNotNull() & c.getField("awardID").eqNullSafe(award.getField("id"))
         )
 
+    # Each award with the contracts linked to it, found once per award.
+    linked_awards = F.transform(
+        awards, lambda a: F.struct(a.getField("suppliers").alias("suppliers"), linked(a).alias("linked"))
+    )
     with_contract = F.filter(
-        awards,
-        lambda a: a.getField("suppliers").isNotNull() & (F.size(linked(a)) > 0),
+        linked_awards,
+        lambda m: m.getField("suppliers").isNotNull() & (F.size(m.getField("linked")) > 0),
     )
     entries = F.flatten(
         F.transform(
             with_contract,
-            lambda a: F.transform(
-                a.getField("suppliers"),
+            lambda m: F.transform(
+                m.getField("suppliers"),
                 lambda s: F.struct(
-                    s.getField("name").alias("name"), F.get(linked(a), 0).getField("id").alias("po")
+                    s.getField("name").alias("name"), F.get(m.getField("linked"), 0).getField("id").alias("po")
                 ),
             ),
         )
