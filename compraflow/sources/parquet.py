@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Spread an input only when it would keep fewer than this share of the cores busy.
+NARROW_SHARE = 4
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least min_partitions tasks when the input offers fewer.
+    """Spread rows over min_partitions tasks when the input offers far fewer splits.
 
-    Parquet splits at row-group boundaries, so a table written as one large row
-    group is read by a single task however many cores there are. The per-release
+    Parquet splits at row-group boundaries, so a table written as a few large row
+    groups is read by a few tasks however many cores there are. The per-release
     work downstream (JSON parsing, regular expressions, array functions) is CPU
-    bound, so such an input is spread round-robin over the cluster's default
-    parallelism first. Inputs that already have enough splits, as a large table
-    on a cluster always does, are left alone and cost no shuffle.
+    bound, so an input with at most a quarter as many splits as the cluster's
+    default parallelism is spread round-robin over it first. Inputs with more
+    splits, as a large table on a cluster has, are left alone and cost no shuffle.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() * NARROW_SHARE > target:
         return df
     return df.repartition(target)
 
