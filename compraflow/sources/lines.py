@@ -16,13 +16,13 @@ from compraflow.schema import FEED_COLUMNS, RELEASE_BODY_FIELDS
 from compraflow.sources.release_json import release_columns, with_parsed_release
 
 
-def read_feed_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Delivered feed files as feed rows: one row per line, numbered from 1.
+def feed_rows(files: DataFrame) -> DataFrame:
+    """Feed rows from whole-file text rows (value plus the file metadata column).
 
-    arrived_at is the file's modification time. Each file is read whole and its
-    lines are numbered in a single pass over the file.
+    Lines are numbered from 1 in a single pass over each file; a final newline
+    does not make an extra empty line. arrived_at is the file's modification time.
     """
-    files = spark.read.text(paths, wholetext=True).select(
+    files = files.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.split(F.regexp_replace("value", r"\n$", ""), r"\r?\n").alias("_lines"),
@@ -34,6 +34,11 @@ def read_feed_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "arrived_at", "body")
 
 
+def read_feed_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Delivered feed files (one JSON release per line) as feed rows."""
+    return feed_rows(spark.read.text(paths, wholetext=True))
+
+
 def parse_release_lines(feed: DataFrame) -> DataFrame:
     """Feed rows with _valid and the release fields, parsed once."""
     checked = with_parsed_release(feed, F.col("body"))

@@ -36,7 +36,7 @@ from compraflow.schema import (
     ITEMS_DDL,
     RELEASE_BODY_FIELDS,
 )
-from compraflow.sources.lines import parse_release_lines
+from compraflow.sources.lines import feed_rows, parse_release_lines
 
 DELIVERIES_DDL = "file_name STRING, arrived_at TIMESTAMP, batch_id BIGINT"
 
@@ -115,6 +115,21 @@ def _prepare(spark: SparkSession, outputs: FeedOutputs) -> None:
         spark.createDataFrame([], ddl).write.mode("ignore").partitionBy(*partitions).parquet(path)
 
 
+def feed_stream(spark: SparkSession, landing_dir: str, file_format: str, max_files_per_trigger: int) -> DataFrame:
+    """A stream of feed rows from files landing under landing_dir, oldest file first.
+
+    file_format "jsonl" reads delivered feed files as they are (one release per
+    line; the file's path and modification time are its name and arrival);
+    "parquet" reads files that already hold feed rows.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_format == "parquet":
+        return reader.schema(FEED_DDL).parquet(landing_dir)
+    if file_format == "jsonl":
+        return feed_rows(reader.text(landing_dir, wholetext=True).select("value", "_metadata"))
+    raise ValueError(f"file_format must be 'jsonl' or 'parquet', got {file_format!r}")
+
+
 def ingest_feed(
     spark: SparkSession,
     landing_dir: str,
@@ -122,8 +137,9 @@ def ingest_feed(
     checkpoint_dir: str,
     max_files_per_trigger: int = 100,
     available_now: bool = True,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
-    """Start ingesting feed files landed as Parquet under landing_dir.
+    """Start ingesting feed files landed under landing_dir.
 
     Files are taken oldest first, at most max_files_per_trigger per micro-batch.
     With available_now the query processes what has landed and stops; otherwise
@@ -131,11 +147,7 @@ def ingest_feed(
     """
     outputs = FeedOutputs(output_dir)
     _prepare(spark, outputs)
-    stream = (
-        spark.readStream.schema(FEED_DDL)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
+    stream = feed_stream(spark, landing_dir, file_format, max_files_per_trigger)
     writer = (
         stream.writeStream.foreachBatch(lambda df, batch_id: process_feed_batch(df, batch_id, outputs))
         .option("checkpointLocation", checkpoint_dir)

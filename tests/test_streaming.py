@@ -101,3 +101,22 @@ def test_rerun_of_a_batch_replaces_its_output(spark, scratch):
     awards, _, _ = _expected(spark, deliveries[:1])
     got = feed.read_ingested_awards(spark, outputs.root)
     assert row_multiset(got.collect()) == row_multiset(awards.collect())
+
+
+def test_delivered_line_files_are_ingested_as_they_are(spark, scratch):
+    body = [json.dumps(r, ensure_ascii=False) for r in GOLDEN_RELEASES]
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for index, part in enumerate((body[:4], body[4:] + ["{truncated"])):
+        path = f"{landing}/feed-{index}.jsonl"
+        with open(path, "w", encoding="utf-8") as handle:
+            handle.write("\n".join(part) + "\n")
+        stamp = (START + timedelta(hours=index)).timestamp()
+        os.utime(path, (stamp, stamp))
+    query = feed.ingest_feed(spark, landing, f"{scratch}/out", f"{scratch}/checkpoint", 1, file_format="jsonl")
+    query.awaitTermination()
+    releases = lines.scan_release_lines(lines.read_feed_files(spark, landing))
+    expected = flatten.flatten_all_releases(releases)
+    got = feed.read_ingested_awards(spark, f"{scratch}/out")
+    assert row_multiset(got.collect()) == row_multiset(expected.collect())
+    assert [r.line_no for r in feed.read_quarantined_lines(spark, f"{scratch}/out").collect()] == [4]
