@@ -32,14 +32,14 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="compraflow", description="Run one procurement job.")
     parser.add_argument("job", choices=sorted(known))
     parser.add_argument("tables_dir")
-    parser.add_argument("--output", help="write the result here as Parquet")
+    parser.add_argument("--output", help="write the result here as Parquet (a path that does not exist yet)")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; leave unset under spark-submit")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     result = known[args.job](spark, args.tables_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
 

@@ -61,7 +61,7 @@ def _write_counted(df: DataFrame, path: str, partition_by: str, name: str) -> in
     observation = Observation(name)
     (
         df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy(partition_by)
         .parquet(path)
     )
@@ -108,6 +108,8 @@ def build_item_table(spark: SparkSession, paths: TablePaths) -> int:
 def load_award_table(packages: DataFrame, out_dir: str) -> DataFrame:
     """Build the award table from packages under out_dir and return it as written.
 
+    out_dir must not hold a previous build: nothing is overwritten.
+
     Rejected packages and releases are kept in the staged quarantine
     (read_quarantine) and never stop the load. Input without releases gives an
     empty table with the full schema.

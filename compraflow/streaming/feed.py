@@ -10,15 +10,19 @@ the stream picks new files up in arrival order. Each micro-batch:
 3. appends award rows (releases without awards included), item rows and the
    quarantine of invalid lines, and records the deliveries it ingested.
 
-Every output of batch N is written to partitions tagged batch_id=N with dynamic
-partition overwrite, and the delivery registry is read only for batches before
-N. When a batch is re-run after a failure, Spark replays the same files and the
-rerun overwrites exactly what the failed attempt may have written, so a restart
-neither loses nor repeats rows. Progress itself lives in the checkpoint.
+Every attempt at batch N writes its outputs under partitions batch_id=N and
+attempt=<a new id>, and writes its delivery registry entries last, as the
+attempt's commit record. Readers take, for each batch, one attempt that has a
+commit record; the registry consulted for earlier deliveries is read the same
+way, for batches before N only. When a batch is re-run after a failure, Spark
+replays the same files, the rerun writes a new attempt, and whatever a failed
+attempt left behind is ignored, so a restart neither loses nor repeats rows and
+nothing is ever deleted. Progress itself lives in the checkpoint.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +42,8 @@ from compraflow.schema import (
 )
 from compraflow.sources.lines import feed_rows, parse_release_lines
 
-DELIVERIES_DDL = "file_name STRING, arrived_at TIMESTAMP, batch_id BIGINT"
+DELIVERIES_DDL = "file_name STRING, arrived_at TIMESTAMP, batch_id BIGINT, attempt STRING"
+_ATTEMPT_COLUMNS = ", batch_id BIGINT, attempt STRING"
 
 
 @dataclass(frozen=True)
@@ -64,16 +69,28 @@ class FeedOutputs:
         return f"{self.root}/_deliveries"
 
 
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+def _write_attempt(df: DataFrame, path: str, batch_id: int, attempt: str, *partitions: str) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions, "batch_id")
+        .withColumn("attempt", F.lit(attempt))
+        .write.mode("append")
+        .partitionBy("batch_id", "attempt", *partitions)
         .parquet(path)
     )
 
 
+def committed_attempts(spark: SparkSession, outputs: FeedOutputs) -> DataFrame:
+    """(batch_id, attempt): for each batch, the first attempt that wrote its commit record."""
+    registry = spark.read.schema(DELIVERIES_DDL).parquet(outputs.deliveries)
+    return registry.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+
+
+def _committed(spark: SparkSession, outputs: FeedOutputs, path: str, ddl: str) -> DataFrame:
+    rows = spark.read.schema(ddl + _ATTEMPT_COLUMNS).parquet(path)
+    # One row per committed batch: bounded by the number of micro-batches run.
+    return rows.join(F.broadcast(committed_attempts(spark, outputs)), ["batch_id", "attempt"], "left_semi")
+
+
 def new_deliveries(batch: DataFrame, ingested: DataFrame) -> DataFrame:
     """(file_name, arrived_at) of the earliest delivery of each file name not ingested before.
 
@@ -87,18 +104,21 @@ def new_deliveries(batch: DataFrame, ingested: DataFrame) -> DataFrame:
 def process_feed_batch(batch: DataFrame, batch_id: int, outputs: FeedOutputs) -> None:
     """Ingest one micro-batch of feed rows; safe to run again for the same batch_id."""
     spark = batch.sparkSession
+    attempt = uuid.uuid4().hex
+    earlier = committed_attempts(spark, outputs).where(F.col("batch_id") < F.lit(batch_id))
     registry = spark.read.schema(DELIVERIES_DDL).parquet(outputs.deliveries)
-    ingested = registry.where(F.col("batch_id") < F.lit(batch_id))
+    ingested = registry.join(F.broadcast(earlier), ["batch_id", "attempt"], "left_semi")
     rows = batch.select(*FEED_COLUMNS).persist()
     new = new_deliveries(rows, ingested).persist()
     kept = join_checked(rows, new, ["file_name", "arrived_at"], "left_semi")
     parsed = parse_release_lines(kept).persist()
     try:
         releases = parsed.where(F.col("_valid")).select("source", "release_pos", *RELEASE_BODY_FIELDS)
-        _overwrite_batch(flatten_all_releases(releases), outputs.awards, batch_id, "year")
-        _overwrite_batch(flatten_items(releases), outputs.items, batch_id, "year")
-        _overwrite_batch(parsed.where(~F.col("_valid")).select(*FEED_COLUMNS), outputs.quarantine, batch_id)
-        _overwrite_batch(new, outputs.deliveries, batch_id)
+        _write_attempt(flatten_all_releases(releases), outputs.awards, batch_id, attempt, "year")
+        _write_attempt(flatten_items(releases), outputs.items, batch_id, attempt, "year")
+        _write_attempt(parsed.where(~F.col("_valid")).select(*FEED_COLUMNS), outputs.quarantine, batch_id, attempt)
+        # Written last: the attempt's commit record.
+        _write_attempt(new, outputs.deliveries, batch_id, attempt)
     finally:
         for cached in (parsed, new, rows):
             cached.unpersist()
@@ -107,12 +127,13 @@ def process_feed_batch(batch: DataFrame, batch_id: int, outputs: FeedOutputs) ->
 def _prepare(spark: SparkSession, outputs: FeedOutputs) -> None:
     """Create every output empty if it does not exist yet, so it can always be read."""
     for path, ddl, partitions in (
-        (outputs.deliveries, DELIVERIES_DDL, ["batch_id"]),
-        (outputs.awards, f"{AWARDS_DDL}, batch_id BIGINT", ["year", "batch_id"]),
-        (outputs.items, f"{ITEMS_DDL}, batch_id BIGINT", ["year", "batch_id"]),
-        (outputs.quarantine, f"{FEED_DDL}, batch_id BIGINT", ["batch_id"]),
+        (outputs.deliveries, DELIVERIES_DDL, []),
+        (outputs.awards, AWARDS_DDL + _ATTEMPT_COLUMNS, ["year"]),
+        (outputs.items, ITEMS_DDL + _ATTEMPT_COLUMNS, ["year"]),
+        (outputs.quarantine, FEED_DDL + _ATTEMPT_COLUMNS, []),
     ):
-        spark.createDataFrame([], ddl).write.mode("ignore").partitionBy(*partitions).parquet(path)
+        empty = spark.createDataFrame([], ddl)
+        empty.write.mode("ignore").partitionBy("batch_id", "attempt", *partitions).parquet(path)
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, file_format: str, max_files_per_trigger: int) -> DataFrame:
@@ -157,21 +178,18 @@ def ingest_feed(
 
 
 def read_ingested_awards(spark: SparkSession, output_dir: str) -> DataFrame:
-    """All award rows appended so far."""
-    return spark.read.schema(f"{AWARDS_DDL}, batch_id BIGINT").parquet(FeedOutputs(output_dir).awards).select(
-        *AWARD_COLUMNS
-    )
+    """All award rows of committed batches so far."""
+    outputs = FeedOutputs(output_dir)
+    return _committed(spark, outputs, outputs.awards, AWARDS_DDL).select(*AWARD_COLUMNS)
 
 
 def read_ingested_items(spark: SparkSession, output_dir: str) -> DataFrame:
-    """All item rows appended so far."""
-    return spark.read.schema(f"{ITEMS_DDL}, batch_id BIGINT").parquet(FeedOutputs(output_dir).items).select(
-        *ITEM_COLUMNS
-    )
+    """All item rows of committed batches so far."""
+    outputs = FeedOutputs(output_dir)
+    return _committed(spark, outputs, outputs.items, ITEMS_DDL).select(*ITEM_COLUMNS)
 
 
 def read_quarantined_lines(spark: SparkSession, output_dir: str) -> DataFrame:
-    """All feed lines set aside as invalid so far."""
-    return spark.read.schema(f"{FEED_DDL}, batch_id BIGINT").parquet(FeedOutputs(output_dir).quarantine).select(
-        *FEED_COLUMNS
-    )
+    """All feed lines of committed batches set aside as invalid so far."""
+    outputs = FeedOutputs(output_dir)
+    return _committed(spark, outputs, outputs.quarantine, FEED_DDL).select(*FEED_COLUMNS)

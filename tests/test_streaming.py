@@ -120,3 +120,17 @@ def test_delivered_line_files_are_ingested_as_they_are(spark, scratch):
     got = feed.read_ingested_awards(spark, f"{scratch}/out")
     assert row_multiset(got.collect()) == row_multiset(expected.collect())
     assert [r.line_no for r in feed.read_quarantined_lines(spark, f"{scratch}/out").collect()] == [4]
+
+
+def test_uncommitted_attempt_is_ignored(spark, scratch):
+    deliveries = _deliveries()
+    outputs = feed.FeedOutputs(f"{scratch}/out")
+    feed._prepare(spark, outputs)
+    first = spark.createDataFrame(deliveries[0], FEED_DDL)
+    # an attempt that failed after writing award rows but before its commit record
+    releases = lines.scan_release_lines(first)
+    feed._write_attempt(flatten.flatten_all_releases(releases), outputs.awards, 0, "failed-attempt", "year")
+    assert feed.read_ingested_awards(spark, outputs.root).count() == 0
+    feed.process_feed_batch(first, 0, outputs)
+    awards, _, _ = _expected(spark, deliveries[:1])
+    assert row_multiset(feed.read_ingested_awards(spark, outputs.root).collect()) == row_multiset(awards.collect())
