@@ -3,7 +3,7 @@
 Each aggregate is one scan with map-side partial aggregation; only one small
 row per group and task crosses the shuffle, so a buyer or method that holds a
 large share of the rows does not skew the work. Results are small (methods,
-months, buyers) and ranked on the driver-free TakeOrderedAndProject path.
+months, buyers); rankings keep a per-partition top-k and merge it (TakeOrderedAndProject).
 
 Every supplier row counts its award's full amount, currencies and statuses are
 mixed, and repeated releases count each time; see compraflow.operators.flatten.

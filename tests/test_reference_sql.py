@@ -10,7 +10,7 @@ from tests.compare import difference, duckdb_rows
 
 @pytest.fixture(scope="module")
 def odd_dir(data_dir):
-    return os.path.join(data_dir, "..", "odd") if not os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+    return os.path.join(data_dir, "odd")
 
 
 @pytest.mark.parametrize("name", sorted(jobs.REFERENCE_SQL))
