@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from compraflow.operators.reuse import computed_once
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first k rows of df in the given order, numbered 1 to k in rank_col."""
@@ -40,9 +42,9 @@ def number_rows(df: DataFrame, order: Sequence[Column], position_col: str = "pos
 
     The order should be total (end with a unique key) for positions to be
     reproducible; rows that tie completely receive consecutive positions in an
-    unspecified order. The sorted, tagged rows are checkpointed to the session's
-    checkpoint directory so that the counts and the rows agree even if a task is
-    recomputed.
+    unspecified order. The sorted, tagged rows are materialized once
+    (compraflow.operators.reuse.computed_once) so that the counts and the rows
+    agree even if a task is recomputed.
     """
     # The last sort key tells apart rows that tie completely (copies of one row),
     # so the range partitioner can split even a group of copies that holds a
@@ -53,7 +55,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], position_col: str = "pos
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_row"),
     )
-    tagged = tagged.checkpoint(eager=True)
+    tagged = computed_once(tagged)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

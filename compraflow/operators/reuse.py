@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
-def computed_once(aggregate: DataFrame) -> DataFrame:
-    """Materialize a small aggregate that several branches of one result read.
+def computed_once(intermediate: DataFrame) -> DataFrame:
+    """Materialize an intermediate that several branches of one result read.
 
     Spark reuses an intermediate between branches only when their plans are
     identical, and column pruning usually makes them differ; each branch would
-    then scan and flatten the input again. Checkpointing the aggregate to the
-    session's checkpoint directory (shared storage on a cluster) computes it
-    exactly once, survives the loss of executors, and costs little because the
-    aggregate is small. The returned DataFrame is computed eagerly.
+    then scan and flatten the input again. The intermediate is checkpointed to
+    the session's checkpoint directory (shared storage on a cluster), which
+    computes it exactly once and survives the loss of executors. Without a
+    checkpoint directory it is persisted instead (memory, then local disk),
+    which still computes it once. Either way it is computed eagerly.
     """
-    return aggregate.checkpoint(eager=True)
+    if intermediate.sparkSession.sparkContext.getCheckpointDir():
+        return intermediate.checkpoint(eager=True)
+    kept = intermediate.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept

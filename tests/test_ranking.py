@@ -54,3 +54,10 @@ def test_number_rows_splits_a_large_group_of_copies(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert max(sizes) < 5000
     assert positions == list(range(1, 5101))
+
+
+def test_numbering_without_a_checkpoint_directory(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    df = _numbers(spark, 200)
+    got = sorted((r.position, r.i) for r in number_rows(df, [F.asc("i")]).collect())
+    assert got == [(i + 1, i) for i in range(200)]
