@@ -667,3 +667,61 @@ REFERENCE_SQL = {
     "filtered_monthly_spend": FILTERED_MONTHLY_SPEND_SQL,
     "filtered_top_buyers": FILTERED_TOP_BUYERS_SQL,
 }
+
+
+# Shape rules of a release, as JSON paths that must hold an object or an array
+# (or be null or absent); leaves may hold anything.
+_RELEASE_OBJECT_PATHS = [
+    "$.buyer", "$.tender", "$.tender.period", "$.tender.items[*]", "$.tender.items[*].classification",
+    "$.awards[*]", "$.awards[*].value", "$.awards[*].suppliers[*]", "$.contracts[*]",
+]
+_RELEASE_ARRAY_PATHS = ["$.tag", "$.tender.items", "$.awards", "$.awards[*].suppliers", "$.contracts"]
+
+
+def _release_json_sql(json_text: str) -> str:
+    """DuckDB condition: json_text is one JSON object with the shapes of a release."""
+
+    def shaped(path: str, kind: str) -> str:
+        if "[*]" in path:
+            return (
+                f"coalesce(list_bool_and(list_transform(json_extract({json_text}, '{path}'), "
+                f"lambda v: json_type(v) IN ('{kind}', 'NULL'))), true)"
+            )
+        return f"coalesce(json_type({json_text}, '{path}') IN ('{kind}', 'NULL'), true)"
+
+    checks = [shaped(p, "OBJECT") for p in _RELEASE_OBJECT_PATHS] + [shaped(p, "ARRAY") for p in _RELEASE_ARRAY_PATHS]
+    return (
+        f"coalesce(CASE WHEN json_valid({json_text}) THEN json_type({json_text}) = 'OBJECT' AND "
+        + " AND ".join(checks)
+        + " END, false)"
+    )
+
+
+_WITHOUT_BOM = "regexp_replace({x}, '^\\x{{FEFF}}', '')"
+
+QUARANTINE_RELEASE_LINES_SQL = f"""SELECT file_name, line_no, timezone('UTC', arrived_at) AS arrived_at, body
+FROM release_feed
+WHERE NOT {_release_json_sql(_WITHOUT_BOM.format(x="body"))}"""
+
+REJECT_MALFORMED_PACKAGES_SQL = f"""WITH docs AS (
+    SELECT uri, {_WITHOUT_BOM.format(x="body")} AS doc FROM packages
+),
+checked AS (
+    SELECT uri, doc,
+           coalesce(CASE WHEN json_valid(doc) THEN json_type(doc) = 'OBJECT'
+                         AND coalesce(json_type(doc, '$.releases') IN ('ARRAY', 'NULL'), true) END, false) AS readable
+    FROM docs
+),
+elements AS (
+    SELECT uri, unnest(json_extract(doc, '$.releases[*]')) AS element,
+           CAST(generate_subscripts(json_extract(doc, '$.releases[*]'), 1) - 1 AS BIGINT) AS release_pos
+    FROM checked
+    WHERE readable AND json_type(doc, '$.releases') = 'ARRAY'
+)
+SELECT uri AS source, CAST(NULL AS BIGINT) AS release_pos, 'package' AS kind FROM checked WHERE NOT readable
+UNION ALL
+SELECT uri AS source, release_pos, 'release' AS kind FROM elements
+WHERE NOT {_release_json_sql("element")}"""
+
+REFERENCE_SQL["quarantine_release_lines"] = QUARANTINE_RELEASE_LINES_SQL
+REFERENCE_SQL["reject_malformed_packages"] = REJECT_MALFORMED_PACKAGES_SQL

@@ -1,10 +1,13 @@
 """Order-insensitive comparison of result rows from Spark and DuckDB."""
 
 from collections import Counter
+from datetime import datetime, timezone
 from decimal import Decimal
 
 
 def _value(v):
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        return str(v.astimezone(timezone.utc).replace(tzinfo=None))
     if isinstance(v, Decimal):
         return format(v.normalize(), "f") if v == v else "NaN"
     if isinstance(v, float):
