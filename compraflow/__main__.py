@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files compraflow.zip -m compraflow JOB TABLES_DIR [--output PATH] [--show N]
+    spark-submit --py-files compraflow.zip compraflow/__main__.py JOB TABLES_DIR [--output PATH] [--show N]
     python -m compraflow latest_year_method_spend /data/procurement --show 20
 
 TABLES_DIR holds releases.parquet, packages.parquet and release_feed.parquet. With
