@@ -120,40 +120,28 @@ def normalize_quantities(releases: DataFrame) -> DataFrame:
     )
 
 
-def _purchase_order_index(awards: Column, contracts: Column) -> tuple[Column, Column]:
-    """Per release, supplier names and the purchase order each one resolves to.
+# For each award that has contracts linked to it (awardID equal to the award id, a
+# null matching a null), one entry per supplier name of the award holding the id of
+# the first linked contract; awards in order. Written as one SQL expression: it is
+# a single higher-order function over the release's arrays.
+PURCHASE_ORDER_ENTRIES = """
+flatten(transform(
+    filter(
+        transform(awards, a -> named_struct(
+            'suppliers', a.suppliers,
+            'linked', filter(contracts, c -> c IS NOT NULL AND c.awardID <=> a.id))),
+        m -> m.suppliers IS NOT NULL AND size(m.linked) > 0),
+    m -> transform(m.suppliers, s -> named_struct('name', s.name, 'po', get(m.linked, 0).id))))
+"""
 
-    Awards are walked in order; for an award that has a contract linked to it
-    (awardID equal to the award id, a null matching a null), every supplier name
-    of the award maps to the id of the first such contract. A name's first entry
-    wins. Built once per release, so a row's lookup is a single array search.
-    """
 
-    def linked(award: Column) -> Column:
-        return F.filter(
-            contracts, lambda c: c.isNotNull() & c.getField("awardID").eqNullSafe(award.getField("id"))
-        )
+def _purchase_order_entries() -> Column:
+    """Per release, (name, po) entries of the supplier names that resolve to a purchase order.
 
-    # Each award with the contracts linked to it, found once per award.
-    linked_awards = F.transform(
-        awards, lambda a: F.struct(a.getField("suppliers").alias("suppliers"), linked(a).alias("linked"))
-    )
-    with_contract = F.filter(
-        linked_awards,
-        lambda m: m.getField("suppliers").isNotNull() & (F.size(m.getField("linked")) > 0),
-    )
-    entries = F.flatten(
-        F.transform(
-            with_contract,
-            lambda m: F.transform(
-                m.getField("suppliers"),
-                lambda s: F.struct(
-                    s.getField("name").alias("name"), F.get(m.getField("linked"), 0).getField("id").alias("po")
-                ),
-            ),
-        )
-    )
-    return F.transform(entries, lambda e: e.getField("name")), F.transform(entries, lambda e: e.getField("po"))
+    A name's first entry wins. Built once per release, so a row's lookup is a
+    single array search.
+    """
+    return F.expr(PURCHASE_ORDER_ENTRIES)
 
 
 def _purchase_order(supplier: Column, names: Column, orders: Column) -> Column:
@@ -178,10 +166,7 @@ def _release_header(releases: DataFrame, with_purchase_orders: bool = True) -> D
         "awards",
         "contracts",
     )
-    extras = []
-    if with_purchase_orders:
-        names, orders = _purchase_order_index(F.col("awards"), F.col("contracts"))
-        extras = [names.alias("_po_names"), orders.alias("_po_ids")]
+    extras = [_purchase_order_entries().alias("_po_entries")] if with_purchase_orders else []
     described = staged.select(
         *RELEASE_KEY,
         parse_local_timestamp(F.col("_date_text")).alias("event_ts"),
@@ -193,9 +178,15 @@ def _release_header(releases: DataFrame, with_purchase_orders: bool = True) -> D
         "awards",
         *extras,
     )
+    lookups = []
+    if with_purchase_orders:
+        lookups = [
+            F.expr("transform(_po_entries, e -> e.name)").alias("_po_names"),
+            F.expr("transform(_po_entries, e -> e.po)").alias("_po_ids"),
+        ]
     resolved = described.select(
-        "*", recovered_id(F.col("_tender_id"), F.col("contract_description")).alias("tender_id")
-    ).drop("_tender_id")
+        "*", recovered_id(F.col("_tender_id"), F.col("contract_description")).alias("tender_id"), *lookups
+    ).drop("_tender_id", "_po_entries")
     classified = resolved.select(
         "*",
         method_code(F.col("tender_id")).alias("_method_code"),
