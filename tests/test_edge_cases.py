@@ -132,3 +132,32 @@ def test_prototype_page_agrees_with_its_operators(spark, data_dir):
     assert section("top_buyers", "position", "label", "value") == row_multiset(top.collect())
     assert section("status_choices", "position", "label") == row_multiset(statuses.collect())
     assert page.where("section = 'amount_high'").first().value == prototype.amount_bounds(rows).first().high
+
+
+def test_page_sections_agree_with_their_operators_on_dirty_tables(spark, data_dir):
+    import os
+
+    from compraflow import jobs
+    from tests.compare import row_multiset
+
+    tables_dir = os.path.join(data_dir, "odd")
+    awards = jobs.awards_of(spark, tables_dir)
+    page = views.yearly_overview(awards, 2024)
+
+    def section(frame, name, *cols):
+        return row_multiset(frame.where(F.col("section") == name).select(*cols).collect())
+
+    assert section(page, "monthly_spend", "position", "total_m") == row_multiset(
+        spend.monthly_spend(awards, 2024).collect()
+    )
+    assert section(page, "method_share", "label", "total_m", "share") == row_multiset(
+        spend.method_share(awards, 2024).collect()
+    )
+    assert section(page, "top_buyers_all_time", "position", "label", "total_m") == row_multiset(
+        spend.top_buyers(awards, None, 20).collect()
+    )
+    item_rows = jobs.items_of(spark, tables_dir)
+    item_page = views.item_ranking_view(item_rows, 2024)
+    assert section(item_page, "breakdown", "position", "item_code", "item_description", "buyer", "value") == (
+        row_multiset(items.top_items_breakdown(item_rows, 2024, "amount").collect())
+    )
