@@ -87,8 +87,8 @@ def committed_attempts(spark: SparkSession, outputs: FeedOutputs) -> DataFrame:
 
 def _committed(spark: SparkSession, outputs: FeedOutputs, path: str, ddl: str) -> DataFrame:
     rows = spark.read.schema(ddl + _ATTEMPT_COLUMNS).parquet(path)
-    # One row per committed batch: bounded by the number of micro-batches run.
-    return rows.join(F.broadcast(committed_attempts(spark, outputs)), ["batch_id", "attempt"], "left_semi")
+    # One row per committed batch; it grows with the life of the stream, so its size is checked.
+    return join_checked(rows, committed_attempts(spark, outputs), ["batch_id", "attempt"], "left_semi")
 
 
 def new_deliveries(batch: DataFrame, ingested: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def process_feed_batch(batch: DataFrame, batch_id: int, outputs: FeedOutputs) ->
     attempt = uuid.uuid4().hex
     earlier = committed_attempts(spark, outputs).where(F.col("batch_id") < F.lit(batch_id))
     registry = spark.read.schema(DELIVERIES_DDL).parquet(outputs.deliveries)
-    ingested = registry.join(F.broadcast(earlier), ["batch_id", "attempt"], "left_semi")
+    ingested = join_checked(registry, earlier, ["batch_id", "attempt"], "left_semi")
     rows = batch.select(*FEED_COLUMNS).persist()
     new = new_deliveries(rows, ingested).persist()
     kept = join_checked(rows, new, ["file_name", "arrived_at"], "left_semi")
