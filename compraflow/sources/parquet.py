@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 NARROW_SHARE = 4
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None, splits: int | None = None) -> DataFrame:
     """Spread rows over min_partitions tasks when the input offers far fewer splits.
 
     Parquet splits at row-group boundaries, so a table written as a few large row
@@ -20,11 +20,22 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     splits, as a large table on a cluster has, are left alone and cost no shuffle.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * NARROW_SHARE > target:
+    if splits is None:
+        splits = df.rdd.getNumPartitions()
+    if splits * NARROW_SHARE > target:
         return df
     return df.repartition(target)
 
 
+# Split counts of tables already read in a session. They only decide whether to
+# spread a table, never what it contains, so a stale count costs speed at most.
+_SPLITS: dict[tuple[str, str], int] = {}
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table, spread over the cluster when it has too few splits."""
-    return spread(spark.read.parquet(path))
+    table = spark.read.parquet(path)
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _SPLITS:
+        _SPLITS[key] = table.rdd.getNumPartitions()
+    return spread(table, splits=_SPLITS[key])
