@@ -30,26 +30,32 @@ TOP_ITEMS = 20
 
 
 def read_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parsed releases table (one nested row per release)."""
     return read_table(spark, f"{tables_dir}/releases.parquet")
 
 
 def read_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The package documents table (uri, body, ...)."""
     return read_table(spark, f"{tables_dir}/packages.parquet")
 
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed lines table (file_name, line_no, arrived_at, body)."""
     return read_table(spark, f"{tables_dir}/release_feed.parquet")
 
 
 def awards_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Award rows of the releases table."""
     return flatten.flatten_awards(read_releases(spark, tables_dir))
 
 
 def items_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item rows of the releases table."""
     return flatten.flatten_items(read_releases(spark, tables_dir))
 
 
 def supplied_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supplier award rows of the filter prototype, from the releases table."""
     return flatten.flatten_supplied_awards(read_releases(spark, tables_dir))
 
 

@@ -38,6 +38,8 @@ COMMIT_DDL = "snapshot_id STRING, path STRING, awards_rows BIGINT, items_rows BI
 
 @dataclass(frozen=True)
 class TablePaths:
+    """Locations of one build's staged releases and tables under its root."""
+
     root: str
 
     @property
@@ -75,6 +77,7 @@ def stage_releases(packages: DataFrame, paths: TablePaths) -> int:
 
 
 def read_staged_releases(spark: SparkSession, paths: TablePaths) -> DataFrame:
+    """The accepted releases of a build, as staged by stage_releases."""
     staged = spark.read.schema(STAGED_DDL).parquet(paths.releases)
     return staged.where(F.col("kind").isNull()).drop("kind")
 
@@ -96,11 +99,13 @@ def read_item_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def build_award_table(spark: SparkSession, paths: TablePaths) -> int:
+    """Flatten a build's staged releases into its award table; returns the rows written."""
     releases = read_staged_releases(spark, paths)
     return _write_counted(flatten_awards(releases), paths.awards, "year", "awards")
 
 
 def build_item_table(spark: SparkSession, paths: TablePaths) -> int:
+    """Flatten a build's staged releases into its item table; returns the rows written."""
     releases = read_staged_releases(spark, paths)
     return _write_counted(flatten_items(releases), paths.items, "year", "items")
 
