@@ -20,3 +20,29 @@ def test_method_labels(spark):
     frame = spark.createDataFrame([("CDI",), ("LPU",), ("AM",), ("Otro",)], "method STRING")
     got = [r.label for r in frame.select(method_label(F.col("method")).alias("label")).collect()]
     assert got == ["Contratación Directa (CDI)", "Licitación Pública (LPU)", "AM", "Otro"]
+
+
+def test_date_forms(spark):
+    from datetime import datetime
+
+    from compraflow.functions.dates import parse_local_timestamp
+
+    cases = {
+        "2024-05-01": datetime(2024, 5, 1),
+        "2024-05-01T10:30": datetime(2024, 5, 1, 10, 30),
+        "2024-05-01 10:30:15.5": datetime(2024, 5, 1, 10, 30, 15, 500000),
+        "2024-05-01T23:59:59.123456+05:30": datetime(2024, 5, 1, 23, 59, 59, 123456),
+        "2024-05-01T10:30:00Z": datetime(2024, 5, 1, 10, 30),
+        "2024-05-01T24:00:00": None,
+        "2024-05-01T10:30:00.1234567": None,
+        "2024-05-01t10:30": None,
+        " 2024-05-01": None,
+        "2024-05-01Z": None,
+        "01/05/2024": None,
+        "2024-13-01": None,
+        "0000-00-00": None,
+        "": None,
+    }
+    frame = spark.createDataFrame([(k,) for k in cases], "text STRING")
+    got = {r.text: r.ts for r in frame.select("text", parse_local_timestamp(F.col("text")).alias("ts")).collect()}
+    assert got == cases
