@@ -46,3 +46,22 @@ def test_date_forms(spark):
     frame = spark.createDataFrame([(k,) for k in cases], "text STRING")
     got = {r.text: r.ts for r in frame.select("text", parse_local_timestamp(F.col("text")).alias("ts")).collect()}
     assert got == cases
+
+
+def test_amount_texts(spark):
+    from compraflow.functions.numbers import decimal_or_zero, parse_decimal
+
+    cases = {
+        "2500000": Decimal("2500000"), "2.5E6": Decimal("2500000"), " 1500.50 ": Decimal("1500.5"),
+        "-250000": Decimal("-250000"), "+3": Decimal("3"), ".5": Decimal("0.5"), "5.": Decimal("5"),
+        "0.00005": Decimal("0.0001"), "-0.00005": Decimal("-0.0001"),
+        "9999999999999999999.9": Decimal("9999999999999999999.9"),
+        "1e20": None, "1e400": None, "1.234.567,00": None, "1,5": None, "10 u": None, "N/D": None,
+        "abc": None, "NaN": None, "Infinity": None, "": None, " ": None,
+    }
+    frame = spark.createDataFrame([(k,) for k in cases] + [(None,)], "text STRING")
+    rows = frame.select("text", parse_decimal(F.col("text")).alias("v"), decimal_or_zero(F.col("text")).alias("z"))
+    got = {r.text: (r.v, r.z) for r in rows.collect()}
+    assert {k: v for k, (v, _) in got.items() if k is not None} == cases
+    assert all(z == (v if v is not None else 0) for v, z in got.values())
+    assert got[None] == (None, Decimal("0"))
