@@ -65,3 +65,30 @@ def test_amount_texts(spark):
     assert {k: v for k, (v, _) in got.items() if k is not None} == cases
     assert all(z == (v if v is not None else 0) for v, z in got.values())
     assert got[None] == (None, Decimal("0"))
+
+
+def test_method_rules(spark):
+    from compraflow.functions.text import method_code, method_text, procurement_method
+
+    # process ids and texts made up for the test
+    cases = [
+        ("10-1-LPU24", None, None, None, "LPU"),
+        ("10-1-LICI24", None, None, None, "LICI"),
+        ("10-1-cdi24", "Contratación Directa", None, None, "CDI"),
+        ("10-1-ABCDE24", None, None, None, "Otro"),
+        ("10-1-CDI24 ", "licitación pública", None, None, "LPU"),
+        ("10-1-CDI", None, None, None, "Otro"),
+        ("", "Contratacion", "Directa", None, "CDI"),
+        (None, "LICITACION PUBLICA", None, None, "LPU"),
+        (None, "licitación publica", None, None, "Otro"),
+        (None, "Contratación  Directa", None, None, "Otro"),
+        (None, None, None, "Orden de contratación-directa", "CDI"),
+        (None, "", "", "", "Otro"),
+    ]
+    frame = spark.createDataFrame([c[:4] for c in cases], "tid STRING, title STRING, details STRING, description STRING")
+    staged = frame.select(
+        method_code(F.col("tid")).alias("code"),
+        method_text(F.col("title"), F.col("details"), F.col("description")).alias("text"),
+    )
+    got = [r.m for r in staged.select(procurement_method(F.col("code"), F.col("text")).alias("m")).collect()]
+    assert got == [c[4] for c in cases]
