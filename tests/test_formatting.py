@@ -92,3 +92,24 @@ def test_method_rules(spark):
     )
     got = [r.m for r in staged.select(procurement_method(F.col("code"), F.col("text")).alias("m")).collect()]
     assert got == [c[4] for c in cases]
+
+
+def test_process_id_recovery(spark):
+    from compraflow.functions.text import recovered_process_id
+
+    # descriptions made up for the test; the second uses a degree sign, not the ordinal
+    cases = [
+        (None, "Orden del Proceso Nº 20-7-CDI23", "20-7-CDI23"),
+        (None, "Orden del Proceso N° 20-7-CDI23", None),
+        ("", "orden del proceso nº 20-7-CDI23", ""),
+        ("", None, ""),
+        ("10-1-LPU24", "Proceso Nº 20-7-CDI23", "10-1-LPU24"),
+    ]
+    frame = spark.createDataFrame(
+        [(tid, [{"description": d}]) for tid, d, _ in cases],
+        "tid STRING, contracts ARRAY<STRUCT<description: STRING>>",
+    )
+    tender_id, description = recovered_process_id(F.col("tid"), F.col("contracts"))
+    got = frame.select(tender_id.alias("t"), description.alias("d")).collect()
+    assert [r.t for r in got] == [c[2] for c in cases]
+    assert [r.d for r in got] == [cases[0][1], cases[1][1], cases[2][1], "", None]
