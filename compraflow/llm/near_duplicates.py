@@ -140,10 +140,13 @@ def _likely_across(threshold: float, miss: float):
         found = []
         if len(left) and len(right):
             ids, groups, s = left["id"].to_numpy(), left["component"].to_numpy(), _signatures(left["signature"])
+            band = left["band"][0].as_py()
             for one, group, sig in zip(right["id"].to_numpy(), right["component"].to_numpy(), _signatures(right["signature"]), strict=True):
                 apart = np.nonzero(groups != group)[0]
                 near = apart[survivors(s[apart], np.broadcast_to(sig, (len(apart), len(sig))), threshold, miss)]
-                found += [(min(one, i), max(one, i)) for i in ids[near]]
+                # A pair that agrees on several bands is reported by the first of them only.
+                agree = (s[near].reshape(-1, BANDS, ROWS) == sig.reshape(BANDS, ROWS)).all(2)
+                found += [(min(one, i), max(one, i)) for i in ids[near[agree.argmax(1) == band]]]
         a, b = zip(*found, strict=True) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -177,7 +180,7 @@ def near_duplicate_documents(docs: DataFrame, min_percent: int = MIN_PERCENT, mi
     sets = stored(sets, "sets")
     width = 4 * ROWS
     keys = [F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width)) for i in range(BANDS)]
-    buckets = sets.select("id", F.explode(F.array(*keys)).alias("bucket"))
+    buckets = sets.select("id", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     firsts = buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("bucket", "first")
     buckets = stored(buckets.join(stored(firsts, "buckets"), "bucket"), "bucket_rows")
 
@@ -193,7 +196,7 @@ def near_duplicate_documents(docs: DataFrame, min_percent: int = MIN_PERCENT, mi
     components = stored(connected_components(links), "components")
     component_of = lambda node, name: components.select(F.col("node").alias(node), F.col("component").alias(name))
     rows = buckets.join(component_of("id", "own"), "id", "left").join(component_of("first", "firsts"), "first", "left")
-    rows = stored(rows.select("bucket", "id", F.coalesce("own", "id").alias("component"), F.coalesce("firsts", "first").alias("main")), "bucket_components")
+    rows = stored(rows.select("bucket", "band", "id", F.coalesce("own", "id").alias("component"), F.coalesce("firsts", "first").alias("main")), "bucket_components")
     apart = rows.where("component <> main")
     mixed = rows.join(stored(apart.select("bucket").distinct(), "mixed_buckets"), "bucket", "left_semi").join(signatures, "id")
     blocks = paired_blocks(mixed, mixed.where("component <> main"), "bucket", "id", BLOCK_ROWS)

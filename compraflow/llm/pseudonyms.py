@@ -18,7 +18,7 @@ CYCLE_DAYS, CYCLE_FACTORS = 146097, (27, 5411)
 MAIL = r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
 DATE = r"(?<![\d-])\d{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
-PHONE = r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{2,4}\)|\d{2,4})(?:[ -]?\d{2,4}){2,3}(?!\d)"
+PHONE = r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{3}\)[ -]?\d{3}[ -]?\d{4}|\d{2,4}(?:[ -]\d{2,4}){2,3})(?!\d|\.\d)"
 CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])"
 PERSONAL = "|".join((MAIL, ADDRESS, DATE, PHONE, CARD))
 

@@ -9,6 +9,7 @@ on the training texts, which gives a probability.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,12 +22,14 @@ from pyspark.sql import functions as F
 # Training takes at most so many texts of each class, none longer than MAX_TRAINING_CHARS.
 TOXIC_TEXTS, ORDINARY_TEXTS = 2000, 4000
 MAX_TRAINING_CHARS = 20_000
-COMMON_BYTES, CLASS_BYTES = 2048, 1024
+COMMON_BYTES, CLASS_BYTES = 8192, 1024
+# A class's own words are used by so many and by such a share of the smaller class's texts.
+MIN_TEXTS, MIN_SHARE = 3, 0.01
 WINDOW_BYTES = 64
 REMEMBERED_WINDOWS = 500_000
 # Savings, in bytes, at which a window counts as toxic.
-THRESHOLDS = (2, 3, 4, 5, 6)
-SHARED_BYTES = 5
+THRESHOLDS = (3, 5, 7, 9, 12)
+SHARED_BYTES = 4
 
 _MARKS = b".,;:!?\"()[]{}*#$%&|<>\n\t\r\v\f"
 _SPACED = bytes.maketrans(_MARKS, b" " * len(_MARKS))
@@ -40,12 +43,22 @@ def windows(text: bytes) -> list[bytes]:
     return [w[k : k + WINDOW_BYTES] for w in words for k in range(0, len(w), WINDOW_BYTES)]
 
 
+_SECOND = bytes((i * 167 + 89) % 256 for i in range(256))
+
+
+def _wide(text: bytes) -> bytes:
+    """The text with two bytes for each, so that even a match of a short word saves some."""
+    out = bytearray(2 * len(text))
+    out[::2], out[1::2] = text, text.translate(_SECOND)
+    return bytes(out)
+
+
 class Savings(dict):
     """Bytes that the toxic dictionary saves over the ordinary one, by window; worked out once for each."""
 
     def __init__(self, common: bytes, toxic: bytes, ordinary: bytes):
         super().__init__()
-        self._toxic, self._ordinary = (self._compressor(own + common) for own in (toxic, ordinary))
+        self._toxic, self._ordinary = (self._compressor(_wide(own + common)) for own in (toxic, ordinary))
         # A short window is stored as it is; after text that the common part covers it is compressed.
         self._before = common[-216:-200] + b" "
         self._own = {own[i : i + SHARED_BYTES] for own in (toxic, ordinary) for i in range(len(own) - SHARED_BYTES + 1)}
@@ -53,7 +66,7 @@ class Savings(dict):
     @staticmethod
     def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         parameters = zstandard.ZstdCompressionParameters(
-            window_log=14, hash_log=12, chain_log=12, search_log=5, min_match=3, target_length=64,
+            window_log=15, hash_log=13, chain_log=14, search_log=5, min_match=3, target_length=64,
             strategy=zstandard.STRATEGY_BTULTRA2, write_content_size=0, write_dict_id=0,
         )
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -65,7 +78,7 @@ class Savings(dict):
         saved = 0
         # Without a string of some length from either class's own part, both compress alike.
         if any(spaced[i : i + SHARED_BYTES] in self._own for i in range(len(spaced) - SHARED_BYTES + 1)):
-            text = self._before + spaced
+            text = _wide(self._before + spaced)
             saved = len(self._ordinary.compress(text)) - len(self._toxic.compress(text))
         if len(self) > REMEMBERED_WINDOWS:
             self.clear()
@@ -122,12 +135,17 @@ def _dictionary(size: int, samples: Sequence[bytes]) -> bytes:
 
 
 def _dictionaries(texts: list[list[bytes]], toxic: np.ndarray) -> ToxicityModel:
-    used = [set().union(*(t for t, y in zip(texts, toxic, strict=True) if y == kind)) for kind in (0, 1)]
-    own = [[b" " + b" ".join(w for w in t if w not in used[1 - kind]) + b" " for t, y in zip(texts, toxic, strict=True) if y == kind] for kind in (0, 1)]
+    """Dictionaries from the common text and from the words that MIN_TEXTS texts of one class use and none of the other."""
+    used = [Counter(w for t, y in zip(texts, toxic, strict=True) if y == kind for w in set(t)) for kind in (0, 1)]
+
+    def own(kind: int) -> bytes:
+        least = max(MIN_TEXTS, MIN_SHARE * min(np.bincount(toxic)))
+        words = {w: n * len(w) for w, n in used[kind].items() if n >= least and w not in used[1 - kind]}
+        # The words that cover most text stand last, where matches cost least, and are kept if not all fit.
+        return b" ".join([b"", *sorted(words, key=lambda w: (words[w], w)), b""])[-CLASS_BYTES:]
+
     common = [b" ".join(t)[:4000] for t, y in zip(texts, toxic, strict=True) if not y]
-    # Both classes give as many samples, or the larger one's dictionary would be the better one.
-    size = min(len(own[0]), len(own[1]))
-    return ToxicityModel(_dictionary(COMMON_BYTES, common), _dictionary(CLASS_BYTES, [o for o in own[1] if o.strip()]), _dictionary(CLASS_BYTES, [o for o in own[0] if o.strip()][:size]))
+    return ToxicityModel(_dictionary(COMMON_BYTES, common), own(1), own(0))
 
 
 def train(texts: Sequence[bytes], toxic: Sequence[int]) -> ToxicityModel:
