@@ -1,26 +1 @@
-"""Column expressions used by the operators: dates, exact decimals and text rules."""
-
-from compraflow.functions.dates import parse_local_timestamp, release_date_text
-from compraflow.functions.numbers import decimal_or_zero, parse_decimal, to_millions
-from compraflow.functions.text import (
-    method_code,
-    method_label,
-    method_text,
-    procurement_method,
-    recovered_process_id,
-    whole_number_text,
-)
-
-__all__ = [
-    "decimal_or_zero",
-    "method_code",
-    "method_label",
-    "method_text",
-    "parse_decimal",
-    "parse_local_timestamp",
-    "procurement_method",
-    "recovered_process_id",
-    "release_date_text",
-    "to_millions",
-    "whole_number_text",
-]
+"""Column expressions that the operators are built from."""

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 # optionally followed by Z or an offset +HH:MM / -HH:MM.
 ISO_LOCAL_DATE_TIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
-_ZONE_SUFFIX = r"(?:Z|[+-][0-9]{2}:[0-9]{2})$"
+_ZONE_SUFFIX = r"(?:Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def first_non_empty(*texts: Column) -> Column:

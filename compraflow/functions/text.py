@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A process id named in a contract description, e.g. "Orden del Proceso Nº 20-7-CDI23".
 # The º is U+00BA (masculine ordinal), not a degree sign; matching is case-sensitive.
-PROCESS_ID_IN_DESCRIPTION = r"Proceso N\x{00BA} ([0-9\-]+-[A-Z]+\p{Nd}+)"
+PROCESS_ID_IN_DESCRIPTION = r"Proceso Nº ([0-9\-]+-[A-Z]+\p{Nd}+)"
 
 # Method code at the end of a process id: a hyphen, 2 to 4 capitals, digits, end of text.
 METHOD_SUFFIX = r"-([A-Z]{2,4})\p{Nd}+\z"

@@ -12,6 +12,7 @@ the ministry used as the example buyer, top 20 items, top 10 buyers.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,12 +46,18 @@ def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def awards_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Award rows of the releases table."""
+    """Award rows of the releases table, or of the published table if tables_dir is a snapshot root."""
+    published = tables.current_snapshot(spark, tables_dir)
+    if published:
+        return tables.read_award_table(spark, published.awards)
     return flatten.flatten_awards(read_releases(spark, tables_dir))
 
 
 def items_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Item rows of the releases table."""
+    """Item rows of the releases table, or of the published table if tables_dir is a snapshot root."""
+    published = tables.current_snapshot(spark, tables_dir)
+    if published:
+        return tables.read_item_table(spark, published.items)
     return flatten.flatten_items(read_releases(spark, tables_dir))
 
 
@@ -67,6 +74,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def snapshot_root(spark: SparkSession, tables_dir: str) -> str:
+    """Where the tables of an input folder are published: the same place on every refresh."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir (shared storage) before publishing tables")
+    return f"{base.rstrip('/')}/snapshots-{hashlib.sha1(tables_dir.encode()).hexdigest()[:16]}"
+
+
 # Flattening and its parts.
 
 
@@ -179,7 +194,8 @@ def load_item_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.refresh_snapshot(read_packages(spark, tables_dir), new_work_dir(spark, "snapshots"))
+    """Publish both tables anew; read them with tables.published_tables(spark, snapshot_root(spark, tables_dir))."""
+    return tables.refresh_snapshot(read_packages(spark, tables_dir), snapshot_root(spark, tables_dir))
 
 
 # Spending.

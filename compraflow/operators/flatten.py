@@ -16,7 +16,7 @@ Semantics worth knowing when summing the results:
 
 from __future__ import annotations
 
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +38,8 @@ RELEASE_TOTAL_TYPE = "decimal(35,10)"
 ITEM_DESCRIPTION_LENGTH = 80
 
 
-_SQL_DIR = Path(__file__).parent
+# Read as package data, which also works from a zip file on a cluster.
+_SQL_DIR = resources.files(__package__)
 
 # Independent restatements of the flattenings in DuckDB SQL over a table `releases`,
 # kept in the .sql files beside this module and used to test the Spark code row for row.

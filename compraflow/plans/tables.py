@@ -61,6 +61,8 @@ def _write_counted(df: DataFrame, path: str, partition_by: str, name: str) -> in
     The count comes from an observation on the write itself, not a second pass.
     """
     observation = Observation(name)
+    # Without it every task would write a file for each value it holds; small values are merged, large ones split.
+    df = df.hint("rebalance", partition_by)
     (
         df.observe(observation, F.count(F.lit(1)).alias("rows"))
         .write.mode("errorifexists")

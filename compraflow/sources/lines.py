@@ -25,7 +25,7 @@ def feed_rows(files: DataFrame) -> DataFrame:
     files = files.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.split(F.regexp_replace("value", r"\n$", ""), r"\r?\n").alias("_lines"),
+        F.split(F.regexp_replace("value", r"\n\z", ""), r"\r?\n").alias("_lines"),
     )
     return files.select(
         "file_name",

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from compraflow.schema import RELEASE_BODY_FIELDS
 from compraflow.sources.release_json import (
+    JSON_OPTIONS,
     release_columns,
     single_json_object,
     strip_byte_order_mark,
@@ -50,7 +51,7 @@ def parse_packages(packages: DataFrame) -> DataFrame:
     body = strip_byte_order_mark(F.col("body"))
     parsed = packages.select(
         F.col("uri").alias("source"),
-        F.from_json(body, PACKAGE_DDL, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}).alias(
+        F.from_json(body, PACKAGE_DDL, JSON_OPTIONS).alias(
             "_package"
         ),
         single_json_object(body).alias("_single"),

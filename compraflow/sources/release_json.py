@@ -14,13 +14,13 @@ with. The whole check is built-in expressions: no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from compraflow.schema import RELEASE_BODY_DDL, RELEASE_BODY_FIELDS, RELEASE_JSON_DDL
 
 _BYTE_ORDER_MARK = "^\\x{FEFF}"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
 
 
 def strip_byte_order_mark(text: Column) -> Column:
@@ -32,9 +32,17 @@ def single_json_object(text: Column) -> Column:
 
     Wrapping the text in brackets and counting array elements makes the parser
     read the whole text, so truncation, text after the object and a second
-    object are all caught.
+    object are all caught. Text that closes the bracket itself is caught by wrapping
+    it in an object as well, since no text can close both.
     """
-    return text.rlike(r"^\s*\{") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    one_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    one_value = F.size(F.json_object_keys(F.concat(F.lit('{"r":'), text, F.lit("}")))) == 1
+    return text.rlike(r"^\s*\{") & one_element & one_value
+
+
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Let a repeated key in an object take its last value, as JSON parsers do, instead of failing the text."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def with_parsed_release(df: DataFrame, text: Column, well_formed: bool = False) -> DataFrame:
@@ -45,11 +53,12 @@ def with_parsed_release(df: DataFrame, text: Column, well_formed: bool = False)
     Pass well_formed=True when the text is known to be one well-formed JSON value
     (for example to_json of a VARIANT); only its being an object is then checked.
     """
+    keep_last_of_repeated_keys(df.sparkSession)
     cleaned = text if well_formed else strip_byte_order_mark(text)
     whole = cleaned.startswith("{") if well_formed else single_json_object(cleaned)
     parsed = df.select(
         "*",
-        F.from_json(cleaned, RELEASE_JSON_DDL, _JSON_OPTIONS).alias("_parsed"),
+        F.from_json(cleaned, RELEASE_JSON_DDL, JSON_OPTIONS).alias("_parsed"),
         whole.alias("_single"),
     )
     body = F.col("_parsed")

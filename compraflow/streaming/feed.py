@@ -3,9 +3,10 @@
 Feed rows (file_name, line_no, arrived_at, body) land as files in a directory;
 the stream picks new files up in arrival order. Each micro-batch:
 
-1. keeps, per file_name, only the rows of its earliest delivery in the batch,
-   and drops file names already ingested by an earlier batch (a file delivered
-   again later is ingested once);
+1. keeps, per file_name, only the rows of its first delivery: the earliest in the
+   batch or, if an earlier batch has ingested some of the file, the delivery it took
+   (the rows of one delivery may reach the stream in several files and batches,
+   while a file delivered again later is ingested once);
 2. parses each kept line once (compraflow.sources.lines);
 3. appends award rows (releases without awards included), item rows and the
    quarantine of invalid lines, and records the deliveries it ingested.
@@ -43,6 +44,8 @@ from compraflow.schema import (
 from compraflow.sources.lines import feed_rows, parse_release_lines
 
 DELIVERIES_DDL = "file_name STRING, arrived_at TIMESTAMP, batch_id BIGINT, attempt STRING"
+# Files this much older than the newest one are still read; Spark's default is a week.
+MAX_FILE_AGE = "36500d"
 _ATTEMPT_COLUMNS = ", batch_id BIGINT, attempt STRING"
 
 
@@ -80,7 +83,7 @@ def _write_attempt(df: DataFrame, path: str, batch_id: int, attempt: str, *parti
 
 
 def committed_attempts(spark: SparkSession, outputs: FeedOutputs) -> DataFrame:
-    """(batch_id, attempt): for each batch, the first attempt that wrote its commit record."""
+    """(batch_id, attempt): for each batch, one attempt that wrote its commit record; all of them hold equal rows."""
     registry = spark.read.schema(DELIVERIES_DDL).parquet(outputs.deliveries)
     return registry.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
 
@@ -91,14 +94,18 @@ def _committed(spark: SparkSession, outputs: FeedOutputs, path: str, ddl: str) -
     return join_checked(rows, committed_attempts(spark, outputs), ["batch_id", "attempt"], "left_semi")
 
 
-def new_deliveries(batch: DataFrame, ingested: DataFrame) -> DataFrame:
-    """(file_name, arrived_at) of the earliest delivery of each file name not ingested before.
+def accepted_deliveries(batch: DataFrame, ingested: DataFrame) -> DataFrame:
+    """(file_name, arrived_at) of the delivery to take of each file name in the batch.
+
+    It is the delivery that an earlier batch took, else the earliest in the batch.
 
     A partial aggregate per file name, so a file holding a large share of the
     batch's rows costs no more than any other.
     """
     earliest = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-    return earliest.join(ingested.select("file_name"), "file_name", "left_anti")
+    taken = ingested.groupBy("file_name").agg(F.min("arrived_at").alias("_taken"))
+    joined = earliest.join(taken, "file_name", "left")
+    return joined.select("file_name", F.coalesce("_taken", "arrived_at").alias("arrived_at"))
 
 
 def process_feed_batch(batch: DataFrame, batch_id: int, outputs: FeedOutputs) -> None:
@@ -109,7 +116,7 @@ def process_feed_batch(batch: DataFrame, batch_id: int, outputs: FeedOutputs) ->
     registry = spark.read.schema(DELIVERIES_DDL).parquet(outputs.deliveries)
     ingested = join_checked(registry, earlier, ["batch_id", "attempt"], "left_semi")
     rows = batch.select(*FEED_COLUMNS).persist()
-    new = new_deliveries(rows, ingested).persist()
+    new = accepted_deliveries(rows, ingested).persist()
     kept = join_checked(rows, new, ["file_name", "arrived_at"], "left_semi")
     parsed = parse_release_lines(kept).persist()
     try:
@@ -143,7 +150,7 @@ def feed_stream(spark: SparkSession, landing_dir: str, file_format: str, max_fil
     line; the file's path and modification time are its name and arrival);
     "parquet" reads files that already hold feed rows.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", MAX_FILE_AGE)
     if file_format == "parquet":
         return reader.schema(FEED_DDL).parquet(landing_dir)
     if file_format == "jsonl":

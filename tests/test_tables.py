@@ -82,3 +82,17 @@ def test_failed_refresh_keeps_previous_pair(spark, scratch):
     assert tables.current_snapshot(spark, root) == before
     awards, _ = tables.published_tables(spark, root)
     assert awards.count() == 8
+
+
+def test_jobs_read_the_published_tables(spark, data_dir, scratch):
+    from compraflow import jobs
+    from compraflow.sources.packages import scan_packages
+    from compraflow.operators import flatten
+
+    packages = jobs.read_packages(spark, f"{data_dir}/sf0.001")
+    for _ in range(2):
+        refresh_snapshot(packages, scratch)
+    year = jobs.awards_in_year(spark, scratch)
+    assert "PartitionFilters: [isnotnull(year" in year._jdf.queryExecution().toString()
+    expected = flatten.flatten_awards(scan_packages(packages)).where(f"year = {jobs.YEAR}")
+    assert year.count() == expected.count() > 0
