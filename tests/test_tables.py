@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from compraflow import jobs
 from compraflow.operators import flatten
 from compraflow.plans import tables
 from compraflow.sources.packages import scan_packages
@@ -85,13 +86,9 @@ def test_failed_refresh_keeps_previous_pair(spark, scratch):
 
 
 def test_jobs_read_the_published_tables(spark, data_dir, scratch):
-    from compraflow import jobs
-    from compraflow.sources.packages import scan_packages
-    from compraflow.operators import flatten
-
     packages = jobs.read_packages(spark, f"{data_dir}/sf0.001")
     for _ in range(2):
-        refresh_snapshot(packages, scratch)
+        tables.refresh_snapshot(packages, scratch)
     year = jobs.awards_in_year(spark, scratch)
     assert "PartitionFilters: [isnotnull(year" in year._jdf.queryExecution().toString()
     expected = flatten.flatten_awards(scan_packages(packages)).where(f"year = {jobs.YEAR}")
