@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from compraflow.llm import html_text, mixing, near_duplicates, packing, pseudonyms, quality, secret_scan, toxicity, vectors, warc
-from compraflow.llm.storage import work_folder
+from compraflow.llm.storage import stored, work_folder
 
 CAPTURED_AT = "2025-01-01T00:00:00Z"
 
@@ -33,7 +33,7 @@ def web_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     page_id = F.element_at("metadata.fields", "page-id").cast("long")
     kind, digest = F.col("response.record_type"), F.col("response.declared_digest")
     rows = captures.select("capture_id", page_id.alias("page_id"), F.col("response.payload_bytes").alias("payload_bytes"), digest.alias("payload_digest"), kind.alias("record_type"), F.col("response.refers_to").alias("refers_to_id"))
-    rows = warc.stored(rows, "captures")
+    rows = stored(rows, "captures")
     original = rows.where("record_type = 'response'").select(F.col("capture_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"))
     joined = rows.join(original, "refers_to_id", "left")
     return joined.select("page_id", F.coalesce("full_bytes", "payload_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")

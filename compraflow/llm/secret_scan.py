@@ -89,7 +89,6 @@ def _without_escapes(layer: _Layer) -> _Layer | None:
     starts, ends = np.concatenate([*starts, plain]), np.concatenate([*ends, plain + 1])
     if layer.starts is not None:
         starts, ends = layer.starts[starts], layer.ends[ends - 1]
-    # A lone half of a surrogate pair cannot be written back as UTF-8, so pairs are left as they are.
     return _Layer("".join(pieces) + layer.text[at:], starts, ends, layer.depth + 1)
 
 

@@ -68,7 +68,7 @@ class Savings(dict):
         parameters = zstandard.ZstdCompressionParameters(
             window_log=15, hash_log=13, chain_log=14, search_log=5, min_match=3, target_length=64,
             strategy=zstandard.STRATEGY_BTULTRA2, write_content_size=0, write_dict_id=0,
-        )
+        )
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(compression_params=parameters)
         return zstandard.ZstdCompressor(compression_params=parameters, dict_data=dictionary)

@@ -109,7 +109,7 @@ def _entries(index: Index, chord: float):
                     pa.array(found, pa.int32()), pa.array([ids[i] for i in row], pa.int64()), pa.array([copies[i] for i in row], pa.int64()),
                     pa.array([len(vectors[i]) for i in row], pa.int32()), pa.array([x[i].tobytes() for i in row], pa.binary()), pa.array(home[row], pa.int32()),
                     pa.array([codes[i].tobytes() for i in row], pa.binary()), pa.array(error[row]), pa.array([np.packbits(reached[i]).tobytes() for i in row], pa.binary()),
-                ]
+                ]
                 yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in _ENTRY.split(", ")])
 
     return entries

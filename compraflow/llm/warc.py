@@ -131,7 +131,7 @@ def _rows(path: str, data: bytes) -> Iterator[tuple]:
         yield (
             path, at, one("warc-record-id"), one("warc-type"), headers.get("warc-concurrent-to", []), one("warc-refers-to"),
             one("warc-target-uri"), one("warc-date"), payload, len(payload), digest, declared, fields,
-        )
+        )
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

@@ -24,7 +24,7 @@ def counts(text):
 TEXTS = [
     None, "", " \n\t ", PROSE, f"{PROSE}\n{PROSE}\n{PROSE}", f"{PROSE}\n \n \n{MENU}", f"{MENU}\n{MENU} x\n{PROSE[:30]}", "a b c d e a b c d e f g h i j k",
     "uno dos tres\x85 cuatro\x1fcinco ñandú 中文 seis siete ocho nueve diez once", "x " * 30000, "word% " * 20, f"{PROSE}\nAll rights reserved.",
-]
+]
 
 
 def documents(spark, texts):
