@@ -168,10 +168,11 @@ def near_duplicate_documents(docs: DataFrame, min_percent: int = MIN_PERCENT, mi
 
     Returns doc_id, n_shingles, component_id (smallest doc_id reachable by links, itself
     included) and kept (doc_id = component_id). Null texts and texts without words have no
-    shingles and no links. Documents with equal sets are compared once. In each
-    bucket of a band all documents are first compared with its smallest; those that this does not
-    connect are then compared with all others of the bucket, so that a large group of copies
-    costs one comparison a document, and no link is lost. Other columns are ignored.
+    shingles and no links. Documents with equal sets are compared once. A document is first
+    compared with the smallest one that it shares a bucket with, then with the smallest of each
+    bucket that this leaves it apart from, then with all others of the buckets where it still
+    is apart. So a large group of copies costs about one comparison a document, and no
+    link between groups is lost. Other columns are ignored.
     """
     threshold = min_percent / 100
     text = F.col("text").cast("binary")
@@ -186,22 +187,33 @@ def near_duplicate_documents(docs: DataFrame, min_percent: int = MIN_PERCENT, mi
 
     signatures = sets.select("id", "signature")
     side = lambda name: signatures.select(F.col("id").alias(name), F.col("signature").alias(f"signature_{name}"))
-    pairs = buckets.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    likely = pairs.join(side("a"), "a").join(side("b"), "b").where(_likely(threshold, miss_probability)("signature_a", "signature_b"))
-    likely = stored(likely.select("a", "b"), "likely_pairs")
     texts = docs.select(F.col("doc_id").alias("id"), text.alias("text"))
-    links = stored(_confirm(likely, texts, min_percent), "links")
+
+    def likely(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(side("a"), "a").join(side("b"), "b")
+        return stored(both.where(_likely(threshold, miss_probability)("signature_a", "signature_b")).select("a", "b"), "likely_pairs")
+
+    def with_components(links: DataFrame) -> DataFrame:
+        """The bucket rows with the components of the document and of the bucket's first one."""
+        components = stored(connected_components(links), "components")
+        component_of = lambda node, name: components.select(F.col("node").alias(node), F.col("component").alias(name))
+        rows = buckets.join(component_of("id", "own"), "id", "left").join(component_of("first", "firsts"), "first", "left")
+        return stored(rows.select("bucket", "band", "id", "first", F.coalesce("own", "id").alias("component"), F.coalesce("firsts", "first").alias("main")), "bucket_components")
+
+    # One comparison a document connects most copies; the firsts of its other buckets follow only where it stays apart from them.
+    compared = likely(buckets.where("id <> first").groupBy("id").agg(F.min("first").alias("a")).select("a", F.col("id").alias("b")))
+    links = stored(_confirm(compared, texts, min_percent), "links")
+    apart = with_components(links).where("component <> main").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    more = likely(apart.join(compared, ["a", "b"], "left_anti"))
+    links = stored(links.union(_confirm(more, texts, min_percent)), "links")
 
     # Documents that stay apart from the first of a bucket may still be linked with another one in it.
-    components = stored(connected_components(links), "components")
-    component_of = lambda node, name: components.select(F.col("node").alias(node), F.col("component").alias(name))
-    rows = buckets.join(component_of("id", "own"), "id", "left").join(component_of("first", "firsts"), "first", "left")
-    rows = stored(rows.select("bucket", "band", "id", F.coalesce("own", "id").alias("component"), F.coalesce("firsts", "first").alias("main")), "bucket_components")
+    rows = with_components(links).drop("first")
     apart = rows.where("component <> main")
     mixed = rows.join(stored(apart.select("bucket").distinct(), "mixed_buckets"), "bucket", "left_semi").join(signatures, "id")
     blocks = paired_blocks(mixed, mixed.where("component <> main"), "bucket", "id", BLOCK_ROWS)
     across = blocks.groupBy("bucket", "left_block", "right_block").applyInArrow(_likely_across(threshold, miss_probability), "a long, b long")
-    across = stored(across.distinct().join(likely, ["a", "b"], "left_anti"), "pairs_across")
+    across = stored(across.distinct().join(compared.union(more), ["a", "b"], "left_anti"), "pairs_across")
     links = links.union(_confirm(across, texts, min_percent))
 
     components = connected_components(links)
