@@ -28,6 +28,8 @@ BANDS, ROWS = 21, 6
 BATCH = 21
 MISS_PROBABILITY = 1e-4
 BLOCK_ROWS = 256
+# Larger sets do not travel with the blocks, which bounds the memory of one.
+MAX_CARRIED_SHINGLES = 5000
 REMEMBERED_WORDS = 500_000
 
 _random = np.random.default_rng(5)
@@ -124,31 +126,57 @@ def _confirmed(min_percent: int):
         out = []
         for x, y in zip(a, b, strict=True):
             x, y = sets(x.as_py()), sets(y.as_py())
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * common >= min_percent * (len(x) + len(y) - common))
+            out.append(similar(x, y, min_percent))
         return pa.array(out, pa.bool_())
 
     return confirmed
 
 
-def _likely_across(threshold: float, miss: float):
-    """Likely pairs of a block whose documents are not connected yet."""
+def similar(x: np.ndarray, y: np.ndarray, min_percent: int) -> bool:
+    """Whether two shingle sets reach the similarity."""
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= min_percent * (len(x) + len(y) - common)
+
+
+def _carried_set(texts: pa.Array) -> pa.Array:
+    sets = (shingles(t.as_py() or b"") for t in texts)
+    return pa.array([s.tobytes() if len(s) <= MAX_CARRIED_SHINGLES else None for s in sets], pa.binary())
+
+
+def _links_across(min_percent: int, miss: float):
+    """Links (a, b, confirmed) of a block between documents that are not connected yet.
+
+    A link that joins two groups connects them for the rest of the block. Pairs of
+    which a set was too large to carry are returned unconfirmed.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
         is_right = table["is_right"].to_numpy()
         right, left = table.filter(pa.array(is_right)), table.filter(pa.array(~is_right))
         found = []
         if len(left) and len(right):
-            ids, groups, s = left["id"].to_numpy(), left["component"].to_numpy(), _signatures(left["signature"])
+            sets = lambda side: [None if v is None else np.frombuffer(v, np.uint64) for v in side["shingles"].to_pylist()]
+            ids, s, own_sets = left["id"].to_numpy(), _signatures(left["signature"]), sets(left)
+            groups, right_groups = left["component"].to_numpy().copy(), right["component"].to_numpy().copy()
             band = left["band"][0].as_py()
-            for one, group, sig in zip(right["id"].to_numpy(), right["component"].to_numpy(), _signatures(right["signature"]), strict=True):
-                apart = np.nonzero(groups != group)[0]
-                near = apart[survivors(s[apart], np.broadcast_to(sig, (len(apart), len(sig))), threshold, miss)]
-                # A pair that agrees on several bands is reported by the first of them only.
+            for i, (one, sig, own) in enumerate(zip(right["id"].to_numpy(), _signatures(right["signature"]), sets(right), strict=True)):
+                apart = np.nonzero(groups != right_groups[i])[0]
+                near = apart[survivors(s[apart], np.broadcast_to(sig, (len(apart), len(sig))), min_percent / 100, miss)]
+                # A pair that agrees on several bands is compared by the first of them only.
                 agree = (s[near].reshape(-1, BANDS, ROWS) == sig.reshape(BANDS, ROWS)).all(2)
-                found += [(min(one, i), max(one, i)) for i in ids[near[agree.argmax(1) == band]]]
-        a, b = zip(*found, strict=True) if found else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+                for k in near[agree.argmax(1) == band]:
+                    joined = groups[k]
+                    if joined == right_groups[i]:
+                        continue
+                    carried = own is not None and own_sets[k] is not None
+                    if carried and not similar(own, own_sets[k], min_percent):
+                        continue
+                    found.append((min(one, ids[k]), max(one, ids[k]), carried))
+                    if carried:
+                        groups[groups == joined] = right_groups[i]
+                        right_groups[right_groups == joined] = right_groups[i]
+        a, b, confirmed = zip(*found, strict=True) if found else ((), (), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "confirmed": pa.array(confirmed, pa.bool_())})
 
     return compare
 
@@ -210,11 +238,14 @@ def near_duplicate_documents(docs: DataFrame, min_percent: int = MIN_PERCENT, mi
     # Documents that stay apart from the first of a bucket may still be linked with another one in it.
     rows = with_components(links).drop("first")
     apart = rows.where("component <> main")
-    mixed = rows.join(stored(apart.select("bucket").distinct(), "mixed_buckets"), "bucket", "left_semi").join(signatures, "id")
+    mixed = stored(rows.join(stored(apart.select("bucket").distinct(), "mixed_buckets"), "bucket", "left_semi"), "mixed_rows")
+    carried = texts.join(mixed.select("id").distinct(), "id").select("id", F.arrow_udf(_carried_set, "binary")("text").alias("shingles"))
+    mixed = mixed.join(signatures, "id").join(stored(carried, "carried_sets"), "id")
     blocks = paired_blocks(mixed, mixed.where("component <> main"), "bucket", "id", BLOCK_ROWS)
-    across = blocks.groupBy("bucket", "left_block", "right_block").applyInArrow(_likely_across(threshold, miss_probability), "a long, b long")
-    across = stored(across.distinct().join(compared.union(more), ["a", "b"], "left_anti"), "pairs_across")
-    links = links.union(_confirm(across, texts, min_percent))
+    across = blocks.groupBy("bucket", "left_block", "right_block").applyInArrow(_links_across(min_percent, miss_probability), "a long, b long, confirmed boolean")
+    across = stored(across.distinct(), "links_across")
+    unconfirmed = across.where("not confirmed").select("a", "b").join(compared.union(more), ["a", "b"], "left_anti")
+    links = links.union(across.where("confirmed").select("a", "b")).union(_confirm(unconfirmed, texts, min_percent))
 
     components = connected_components(links)
     groups = sets.join(components, F.col("id") == F.col("node"), "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
