@@ -17,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from compraflow.operators import filters, flatten, items, prototype, reports, search, spend
+from compraflow.operators import filters, flatten, items, oversight, prototype, reports, search, spend
 from compraflow.plans import tables, views
 from compraflow.sources import lines, packages
 from compraflow.sources.parquet import read_table
@@ -316,6 +316,30 @@ def item_ranking_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.item_ranking_view(items_of(spark, tables_dir), YEAR, "amount", True, TOP_ITEMS)
 
 
+# Oversight.
+
+
+def supplier_dependence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return oversight.supplier_dependence(awards_of(spark, tables_dir))
+
+
+def compare_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return oversight.compare_periods(awards_of(spark, tables_dir))
+
+
+def award_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return oversight.award_revisions(read_table(spark, f"{tables_dir}/release_updates.parquet"))
+
+
+def split_purchase_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    current = oversight.current_releases(read_releases(spark, tables_dir))
+    return oversight.split_purchase_runs(flatten.flatten_awards(current))
+
+
+def unify_party_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return oversight.unify_party_names(awards_of(spark, tables_dir))
+
+
 # Process search.
 
 
