@@ -2,7 +2,9 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
+from compraflow.llm import near_duplicates
 from compraflow.llm.grouping import connected_components
 from compraflow.llm.near_duplicates import distinct_documents, least_matches, near_duplicate_documents
 
@@ -80,3 +82,24 @@ def test_few_matches_drop_a_pair_only_when_it_is_unlikely():
         dropped = (rng.binomial(n, 0.85, 200_000) < least_matches(n, 0.85, 1e-4)).mean()
         assert dropped < 2e-3
     assert least_matches(126, 0.85, 1e-4) > 80
+
+
+def test_a_block_links_groups_once_and_leaves_large_sets_to_a_later_check():
+    words = [f"w{i}" for i in range(60)]
+    sets = [near_duplicates.shingles(" ".join(words + [f"end{i}"]).encode()) for i in range(3)]
+
+    def block(carried):
+        rows = [(i, i, side, s) for side in (False, True) for i, s in enumerate(sets)]
+        return pa.table({
+            "id": [r[0] for r in rows], "component": [r[1] for r in rows], "is_right": [r[2] for r in rows], "band": [0] * len(rows),
+            # Equal signatures make every pair a candidate of the first band.
+            "signature": pa.array([near_duplicates.signature(sets[0])] * len(rows), pa.binary()),
+            "shingles": pa.array([r[3].tobytes() if carried else None for r in rows], pa.binary()),
+        })
+
+    find = near_duplicates._links_across(85, 1e-4)
+    confirmed = find(block(True)).to_pylist()
+    assert len(confirmed) == 2 and all(r["confirmed"] for r in confirmed)
+    open_pairs = {(r["a"], r["b"]) for r in find(block(False)).to_pylist() if not r["confirmed"]}
+    assert open_pairs == {(0, 1), (0, 2), (1, 2)}
+    assert near_duplicates._links_across(99, 1e-4)(block(True)).num_rows == 0
