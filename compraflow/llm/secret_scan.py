@@ -2,9 +2,10 @@
 
 A worklist starts with the text itself. Every layer is scanned, then unwrapped:
 percent and backslash escapes are decoded in place, base64 runs and compressed
-data become layers of their own, until no new layer appears. A layer met before
-is not entered again, so data that decodes to itself ends. Positions are carried
-through every decoding, so each finding names the span of the original text.
+data become layers of their own, until no new layer appears. A layer met before at
+the same place is not entered again, so data that decodes to itself ends, while
+every copy of an encoded credential is found. Positions are carried through every
+decoding, so each finding names the span of the original text.
 """
 
 from __future__ import annotations
@@ -137,15 +138,16 @@ def _base64_layers(layer: _Layer) -> Iterator[_Layer]:
 def find_in_text(text: str) -> list[tuple[str, int, int, int]]:
     """(kind, start, end, depth) of every credential, by start and kind; depth 0 is the text as written."""
     found: dict[tuple[str, int, int], int] = {}
-    worklist, met = [_Layer(text)], {text}
+    worklist, met = [_Layer(text)], {(text, 0, len(text))}
     while worklist:
         layer = worklist.pop(0)
         for kind, start, end in scan(layer.text):
             found.setdefault((kind, *layer.span(start, end)), layer.depth)
         unescaped = _without_escapes(layer) if "%" in layer.text or "\\" in layer.text else None
         for inner in [*([unescaped] if unescaped else []), *_base64_layers(layer)]:
-            if inner.text not in met:
-                met.add(inner.text)
+            place = (inner.text, *inner.span(0, len(inner.text)))
+            if place not in met:
+                met.add(place)
                 worklist.append(inner)
     rows = [(*key, depth) for key, depth in found.items()]
     return sorted(rows, key=lambda r: (r[1], KINDS.index(r[0]), r[2]))

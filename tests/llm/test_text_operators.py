@@ -42,6 +42,14 @@ def test_encoded_secrets_are_found_where_they_lie(hidden, depth):
     assert secret_scan.masked(text).startswith("año 2024: [assign]")
 
 
+@pytest.mark.parametrize("packed", [bytes, gzip.compress])
+def test_every_copy_of_an_encoded_secret_is_found(packed):
+    hidden = base64.b64encode(packed(SECRET.encode())).decode()
+    text = f"first {hidden} then {hidden} end"
+    assert len(secret_scan.find_in_text(text)) == 2
+    assert re.fullmatch(r"first \[assign\]=* then \[assign\]=* end", secret_scan.masked(text))
+
+
 def test_plain_secrets_and_odd_texts(spark):
     texts = [None, "", f"x {SECRET}", "PASSWD : 'short' token=secret=abcdefgh1", "AKIA" + "B" * 11, "AKIA" + "B" * 12, "0" * 31, "a" * 32, "%%% %zz \\u12 \\ud800 %ff", "toKen=abcdefgh1", "z" * 300_000]
     found = {r.doc_id: [(f.kind, f.start, f.end) for f in r.findings] for r in secret_scan.find_secrets(documents(spark, texts)).collect()}
