@@ -5,11 +5,13 @@ import gzip
 import os
 import random
 import re
+import zlib
 from datetime import date
 from urllib.parse import quote
 
 import numpy as np
 import pytest
+import zstandard
 
 from compraflow.llm import html_text, mixing, packing, pseudonyms, secret_scan, toxicity
 
@@ -50,6 +52,33 @@ def test_every_copy_of_an_encoded_secret_is_found(packed):
     assert re.fullmatch(r"first \[assign\]=* then \[assign\]=* end", secret_scan.masked(text))
 
 
+def wrapped(raw):
+    return base64.encodebytes(raw).decode().strip()
+
+
+# Random bytes keep the compressed data longer than a line.
+NOISE = random.Random(3).randbytes(150)
+
+
+@pytest.mark.parametrize(
+    "hidden",
+    [
+        base64.b64encode(b"token=abcdefgh").decode(),
+        base64.b64encode(f"contrase\xf1a {SECRET}".encode("latin-1")).decode(),
+        base64.b64encode(SECRET.encode("utf-16")).decode(),
+        base64.b64encode(SECRET.encode("utf-16-be")).decode(),
+        base64.b64encode(bytes(range(32)) + SECRET.encode() + b"\0").decode(),
+        *["/key-"[:n] + base64.b64encode(pack(SECRET.encode())).decode() for n in (1, 2, 3, 5) for pack in (bytes, gzip.compress, zlib.compress, zstandard.compress)],
+        *[wrapped(pack(NOISE + b" " + SECRET.encode())) for pack in (bytes, gzip.compress, zlib.compress, zstandard.compress)],
+        wrapped(NOISE + SECRET.encode()).replace("\n", "\\n"),
+    ],
+)
+def test_base64_is_scanned_whatever_it_holds_and_however_it_is_set(hidden):
+    text = f"see {hidden}\nnext line"
+    (found,) = secret_scan.find_in_text(text)
+    assert found[0] == "assign" and 4 <= found[1] < found[2] <= 4 + len(hidden)
+
+
 def test_plain_secrets_and_odd_texts(spark):
     texts = [None, "", f"x {SECRET}", "PASSWD : 'short' token=secret=abcdefgh1", "AKIA" + "B" * 11, "AKIA" + "B" * 12, "0" * 31, "a" * 32, "%%% %zz \\u12 \\ud800 %ff", "toKen=abcdefgh1", "z" * 300_000]
     found = {r.doc_id: [(f.kind, f.start, f.end) for f in r.findings] for r in secret_scan.find_secrets(documents(spark, texts)).collect()}
