@@ -20,7 +20,9 @@ ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1
 DATE = r"(?<![\d-])\d{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
 PHONE = r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{3}\)[ -]?\d{3}[ -]?\d{4}|\d{2,4}(?:[ -]\d{2,4}){2,3})(?!\d|\.\d)"
 CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])"
-PERSONAL = "|".join((MAIL, ADDRESS, DATE, PHONE, CARD))
+# A card number in one of the usual groupings, wherever one can start; other numbers may stand next to it.
+GROUPED_CARD = r"(?<![\d.-])(?=((?=[2-6])(?:\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}([ -])\d{6}\3\d{4,5}|\d{13,19})(?!\d)))"
+OTHER_PERSONAL = "|".join((MAIL, ADDRESS, DATE, PHONE))
 
 
 def _prf(key: str, turn: Column, value: Column) -> Column:
@@ -77,11 +79,30 @@ def _with_digits(value: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(c.between("0", "9"), F.substring(digits, so_far(i), F.lit(1))).otherwise(c)), "")
 
 
-def _card(value: Column, key: str) -> Column:
+def _card_digits(value: Column) -> tuple[Column, Column]:
+    """The digits of a card number without the check digit, and whether that is right."""
     digits = F.regexp_replace(value, r"\D", "")
     payload = F.substring(digits, F.lit(1), F.char_length(digits) - 1)
+    return payload, luhn_digit(payload) == F.right(digits, F.lit(1))
+
+
+def personal_pattern(text: Column) -> Column:
+    """The pattern of the personal values in a text.
+
+    A run of numbers can hold a card number and its neighbours, such as an expiry date. Only the
+    check digit tells them apart, so the valid card numbers of the text become part of its pattern.
+    """
+    runs = F.concat(F.regexp_extract_all(text, F.lit(CARD), F.lit(0)), F.regexp_extract_all(text, F.lit(GROUPED_CARD), F.lit(1)))
+    cards = F.array_join(F.array_distinct(F.filter(runs, lambda v: _card_digits(v)[1])), "|")
+    card = lambda c: F.concat(F.lit(r"(?<![\d.-])(?:"), c, F.lit(r")(?!\d)"))
+    # Without a valid card number nothing is left to match; the transform evaluates cards once.
+    pattern = F.transform(F.array(cards), lambda c: F.when(c != "", F.concat(F.lit(f"{OTHER_PERSONAL}|"), card(c))).otherwise(F.lit(OTHER_PERSONAL)))[0]
+    return F.when(text.rlike(r"\d(?:[ -]?\d){12}"), pattern).otherwise(F.lit(OTHER_PERSONAL))
+
+
+def _card(value: Column, key: str) -> Column:
+    payload, valid = _card_digits(value)
     changed = F.concat(F.substring(payload, 1, 1), permuted_text(F.substring(payload, 2, 99), key))
-    valid = luhn_digit(payload) == F.right(digits, F.lit(1))
     return F.when(valid, _with_digits(value, F.concat(changed, luhn_digit(changed)))).otherwise(value)
 
 
@@ -124,8 +145,9 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     if not key:
         raise ValueError("a secret key is needed")
     text = F.col("text")
-    between, found = F.split(text, PERSONAL, -1), F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
-    rows = docs.select("doc_id", "text", between.alias("between"), found.alias("found"))
+    rows = docs.select("doc_id", "text", personal_pattern(text).alias("pattern"))
+    between, found = F.split(text, F.col("pattern"), -1), F.regexp_extract_all(text, F.col("pattern"), F.lit(0))
+    rows = rows.select("doc_id", "text", between.alias("between"), found.alias("found"))
     rows = rows.withColumn("changed", F.transform("found", lambda v: pseudonym(v, key)))
     # The text between the values and the values themselves alternate.
     joined = F.array_join(F.flatten(F.zip_with("between", "changed", lambda b, c: F.array(b, F.coalesce(c, F.lit(""))))), "")

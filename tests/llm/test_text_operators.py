@@ -121,6 +121,18 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert pseudonyms.pseudonymize(docs.limit(1), "other").first().text != changed
 
 
+def test_cards_next_to_other_numbers_are_replaced(spark):
+    # The card number is a usual test number; the numbers around it are made up.
+    card = "4111 1111 1111 1111"
+    around = ["{} 12/26", "{} 123", "{} 1234", "123 {}", "1234 {}", "order 12345 {} 123", "{} 2024-02-29", "{} 10.0.0.1", "{} {}"]
+    texts = [a.format(*[c] * 2) for a in around for c in (card, card.replace(" ", "-"), card.replace(" ", ""))]
+    found = {r.doc_id: r for r in pseudonyms.pseudonymize(documents(spark, texts), "k").collect()}
+    for i, text in enumerate(texts):
+        assert "1111" not in found[i].text and len(found[i].text) >= len(text) - 8, text
+        assert found[i].n_replaced == (2 if i >= 18 else 1), text
+    assert found[0].text.endswith(" 12/26") and found[3].text.endswith(" 123") and found[12].text.startswith("1234 ")
+
+
 def test_permutations_hit_every_value_once(spark):
     numbers = spark.range(15 * 7).select(pseudonyms.permuted_number(pseudonyms.F.col("id"), 15, 7, "k").alias("v"))
     assert sorted(r.v for r in numbers.collect()) == list(range(105))
