@@ -24,7 +24,9 @@ from compraflow.llm.storage import stored
 WORDS_IN_SHINGLE = 5
 # Documents are linked from this similarity (intersection by union) on, in hundredths.
 MIN_PERCENT = 85
-BANDS, ROWS = 21, 6
+# Of documents that are to stay distinct, copies go from this similarity on.
+MIN_PERCENT_OF_COPIES = 80
+HASHES = 126
 BATCH = 21
 MISS_PROBABILITY = 1e-4
 BLOCK_ROWS = 256
@@ -33,8 +35,8 @@ MAX_CARRIED_SHINGLES = 5000
 REMEMBERED_WORDS = 500_000
 
 _random = np.random.default_rng(5)
-_FACTORS = _random.integers(0, 2**32, BANDS * ROWS, np.uint32) | np.uint32(1)
-_OFFSETS = _random.integers(0, 2**32, BANDS * ROWS, np.uint32)
+_FACTORS = _random.integers(0, 2**32, HASHES, np.uint32) | np.uint32(1)
+_OFFSETS = _random.integers(0, 2**32, HASHES, np.uint32)
 _word_hashes: dict[bytes, int] = {}
 
 
@@ -79,6 +81,14 @@ def _sketch(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["n_shingles", "set_key", "signature"])
 
 
+@lru_cache
+def banding(min_percent: int, miss: float = MISS_PROBABILITY) -> tuple[int, int]:
+    """Number of bands and of hash values in each: the longest bands of which pairs at the threshold share one, but for the miss probability."""
+    missed = lambda rows: (1 - (min_percent / 100) ** rows) ** (HASHES // rows)
+    rows = max((r for r in range(1, HASHES + 1) if missed(r) <= miss), default=1)
+    return HASHES // rows, rows
+
+
 @lru_cache
 def least_matches(n: int, threshold: float, miss: float) -> int:
     """Fewest of n equal hash values that keep a pair.
@@ -150,6 +160,8 @@ def _links_across(min_percent: int, miss: float):
     which a set was too large to carry are returned unconfirmed.
     """
 
+    bands, rows = banding(min_percent, miss)
+
     def compare(table: pa.Table) -> pa.Table:
         is_right = table["is_right"].to_numpy()
         right, left = table.filter(pa.array(is_right)), table.filter(pa.array(~is_right))
@@ -163,7 +175,7 @@ def _links_across(min_percent: int, miss: float):
                 apart = np.nonzero(groups != right_groups[i])[0]
                 near = apart[survivors(s[apart], np.broadcast_to(sig, (len(apart), len(sig))), min_percent / 100, miss)]
                 # A pair that agrees on several bands is compared by the first of them only.
-                agree = (s[near].reshape(-1, BANDS, ROWS) == sig.reshape(BANDS, ROWS)).all(2)
+                agree = (s[near] == sig)[:, : bands * rows].reshape(-1, bands, rows).all(2)
                 for k in near[agree.argmax(1) == band]:
                     joined = groups[k]
                     if joined == right_groups[i]:
@@ -207,8 +219,9 @@ def near_duplicate_documents(docs: DataFrame, min_percent: int = MIN_PERCENT, mi
     sketches = stored(docs.select("doc_id", F.arrow_udf(_sketch, "struct<n_shingles:long,set_key:string,signature:binary>")(text).alias("s")).select("doc_id", "s.*"), "sketches")
     sets = sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
     sets = stored(sets, "sets")
-    width = 4 * ROWS
-    keys = [F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width)) for i in range(BANDS)]
+    bands, rows_in_band = banding(min_percent, miss_probability)
+    width = 4 * rows_in_band
+    keys = [F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width)) for i in range(bands)]
     buckets = sets.select("id", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     firsts = buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("bucket", "first")
     buckets = stored(buckets.join(stored(firsts, "buckets"), "bucket"), "bucket_rows")
@@ -254,7 +267,11 @@ def near_duplicate_documents(docs: DataFrame, min_percent: int = MIN_PERCENT, mi
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
-def distinct_documents(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id, with the columns of docs."""
-    kept = near_duplicate_documents(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+def distinct_documents(docs: DataFrame, min_percent: int = MIN_PERCENT_OF_COPIES) -> DataFrame:
+    """One document of each group of near duplicates, the one with the smallest doc_id, with the columns of docs.
+
+    Rows without a doc_id are not compared and all stay.
+    """
+    named = docs.where("doc_id is not null")
+    kept = near_duplicate_documents(named, min_percent).where("kept").select("doc_id").distinct()
+    return named.join(kept, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))

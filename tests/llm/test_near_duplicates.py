@@ -30,10 +30,10 @@ def components(nodes, linked):
     return {n: find(n) for n in nodes}
 
 
-def brute_force(rows):
+def brute_force(rows, min_percent=85):
     sets = {i: shingle_set(t) for i, t in rows}
     ids = sorted(sets)
-    linked = [(a, b) for a in ids for b in ids if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    linked = [(a, b) for a in ids for b in ids if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= min_percent * len(sets[a] | sets[b])]
     group = components(ids, linked)
     return {i: (len(sets[i]), group[i], group[i] == i) for i in ids}
 
@@ -59,7 +59,25 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     expected = brute_force(rows)
     assert found == expected
     kept = distinct_documents(df)
-    assert kept.columns == df.columns and {r.doc_id for r in kept.collect()} == {i for i, v in expected.items() if v[2]}
+    assert kept.columns == df.columns and {r.doc_id for r in kept.collect()} == {i for i, v in brute_force(rows, 80).items() if v[2]}
+
+
+def test_distinct_documents_drop_copies_from_80_percent_on_and_keep_rows_without_an_id(spark):
+    # A changed word changes the five shingles that it is in.
+    words = [f"w{i}" for i in range(50)]
+    near, far = words[:25] + ["new"] + words[26:], words[:15] + ["new"] + words[16:30] + ["new"] + words[31:]
+    rows = [(1, " ".join(words)), (2, " ".join(near)), (3, " ".join(far)), (None, " ".join(words)), (None, None)]
+    shared = len(shingle_set(rows[0][1]) & shingle_set(rows[1][1])) / len(shingle_set(rows[0][1]) | shingle_set(rows[1][1]))
+    assert 0.8 <= shared < 0.85
+    kept = distinct_documents(spark.createDataFrame([(i, t, "x", "y") for i, t in rows], SCHEMA)).collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 0, 1, 3]
+
+
+def test_bands_rarely_miss_a_pair_at_the_threshold():
+    assert near_duplicates.banding(85) == (21, 6)
+    for percent in (50, 80, 85, 95):
+        bands, rows = near_duplicates.banding(percent)
+        assert bands * rows <= near_duplicates.HASHES and (1 - (percent / 100) ** rows) ** bands <= 1e-4
 
 
 def test_empty_table(spark):
