@@ -98,28 +98,29 @@ def mix_schedule(sizes: DataFrame, targets: DataFrame, max_repeats: int = MAX_RE
 
 
 def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """Per document: doc_id, size, source_size, target (of its source) and taken, the words the mix takes from it.
+    """Per document: doc_id, size, source_size, target (of its source), taken, the words the mix takes from it, and first_slot.
 
-    Documents without words are taken 0 times. The same rows and seed always give the same mix.
+    first_slot is the document's first place in the mix. Documents that are not taken have 0 words and no slot. The same rows and seed always give the same mix.
     """
     sizes = stored(measured(docs), "sizes")
     targets = stored(source_targets(sizes), "targets")
-    taken = mix_schedule(sizes, targets, seed=seed).groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    taken = mix_schedule(sizes, targets, seed=seed).groupBy("doc_id").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
     named = targets.withColumnRenamed("source", "named")
     rows = sizes.join(named, F.col("source").eqNullSafe(F.col("named"))).join(taken, "doc_id", "left")
-    return rows.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    return rows.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot")
 
 
 def mixed_corpus(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The documents of the mix, one row each time a document is taken, with the columns of docs.
 
+    Rows are in the order of their first slots, so that any stretch of them draws from all sources.
     Where a source's target ends inside a document, the row keeps the words taken,
     joined by single spaces.
     """
     sizes = stored(measured(docs), "sizes")
     schedule = mix_schedule(sizes, source_targets(sizes), seed=seed)
-    taken = schedule.groupBy("doc_id", "repeat").agg(F.sum("n_words").alias("_taken")).join(sizes.select("doc_id", F.col("size").alias("_size")), "doc_id")
-    rows = docs.dropDuplicates(["doc_id"]).join(taken.drop("repeat"), "doc_id")
+    taken = schedule.groupBy("doc_id", "repeat").agg(F.sum("n_words").alias("_taken"), F.min("slot").alias("_slot")).join(sizes.select("doc_id", F.col("size").alias("_size")), "doc_id")
+    rows = docs.dropDuplicates(["doc_id"]).join(taken.withColumnRenamed("repeat", "_repeat"), "doc_id").orderBy("_slot", "doc_id", "_repeat")
     words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("_taken").cast("int")), " ")
     new = {"text": F.when(F.col("_taken") < F.col("_size"), words).otherwise(F.col("text"))}
     rows = rows.withColumns(new)

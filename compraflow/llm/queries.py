@@ -75,7 +75,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document a mix of all sources takes."""
+    """How many words of each document a mix of all sources takes, and where it first does."""
     return mixing.mix_documents(_table(spark, tables_dir, "documents"))
 
 

@@ -224,6 +224,17 @@ def test_every_run_of_slots_is_mixed(spark):
             assert abs(words / sum(r.n_words for r in window) - share) < 0.04
 
 
+def test_the_mixed_corpus_keeps_the_order_of_the_slots(spark):
+    # Ids are clustered by source, so only the schedule can interleave them.
+    docs = documents(spark, [f"w{i} " * 100 for i in range(300)], ["a"] * 100 + ["b"] * 100 + ["c"] * 100)
+    corpus = [r.doc_id for r in mixing.mixed_corpus(docs).collect()]
+    for start in range(0, len(corpus) - 60, 30):
+        assert {i // 100 for i in corpus[start : start + 30]} == {0, 1, 2}
+    slots = {r.doc_id: r.first_slot for r in mixing.mix_documents(docs).collect()}
+    first = list(dict.fromkeys(corpus))
+    assert [slots[i] for i in first] == sorted(slots[i] for i in first)
+
+
 def test_toxicity_of_held_out_texts(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     rows = toxicity.score_documents(docs, labels).join(labels, "doc_id").where("held_out and toxic is not null").select("score", "toxic").toPandas()
