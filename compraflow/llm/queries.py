@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from compraflow.llm import html_text, mixing, near_duplicates, packing, pseudonyms, quality, secret_scan, toxicity, vectors, warc
+from compraflow.llm import chat_format, html_text, mixing, near_duplicates, packing, pseudonyms, quality, resampling, secret_scan, token_alignment, toxicity, vectors, warc
 from compraflow.llm.storage import stored, work_folder
 
 CAPTURED_AT = "2025-01-01T00:00:00Z"
@@ -83,3 +83,25 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page."""
     rows = html_text.extract_articles(_table(spark, tables_dir, "pages"))
     return rows.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Size and digests of each conversation's turns and of what its loss covers, read back from the formatted text."""
+    rows = chat_format.format_conversations(turns)
+    said = F.array_join(F.transform(chat_format.read_turns(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    rows = rows.select("*", said.alias("said"), F.array_join(chat_format.read_loss(F.col("formatted"), F.col("loss_spans")), "").alias("learnt"))
+    return rows.select(
+        F.col("tree_id").alias("conv_id"), "n_turns", F.sha2("said", 256).alias("turns_sha256"),
+        F.char_length("learnt").cast("long").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of all documents drawn by their likeness to the benchmark texts."""
+    return resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links between the tokens of two vocabularies over all documents, by the files in TOKENIZER_DIR."""
+    return token_alignment.align_tokenizers(_table(spark, tables_dir, "documents"), os.environ["TOKENIZER_DIR"])
