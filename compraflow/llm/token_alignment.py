@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -51,11 +52,10 @@ class Tokenizers:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._a = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._b = sentencepiece.SentencePieceProcessor(model_file=os.path.join(tokenizer_dir, "piece_bpe_32k.model"))
-        self.bytes_a = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self.bytes_a[rank] = token
-        self.bytes_b = [self._piece(i) for i in range(self._b.vocab_size())]
-        self.length_a, self.length_b = (np.array([len(t) for t in tokens]) for tokens in (self.bytes_a, self.bytes_b))
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self.tokens_a = pa.array([by_rank.get(i, b"") for i in range(max(by_rank) + 1)], pa.large_binary())
+        self.tokens_b = pa.array([self._piece(i) for i in range(self._b.vocab_size())], pa.large_binary())
+        self.length_a, self.length_b = (pc.binary_length(tokens).to_numpy() for tokens in (self.tokens_a, self.tokens_b))
 
     def _piece(self, i: int) -> bytes:
         piece = self._b.id_to_piece(i)
@@ -63,13 +63,24 @@ class Tokenizers:
             return bytes([int(piece[3:5], 16)])
         return piece.replace("▁", " ").encode()
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """The ids of a space and each text by A and by B; both are empty unless they spell exactly that."""
-        for text, b in zip(texts, self._b.encode(texts, num_threads=1), strict=True):
-            whole = " " + text
-            a, spelt = self._a.encode_ordinary(whole), whole.encode()
-            same = text and b"".join(map(self.bytes_a.__getitem__, a)) == spelt == b"".join(map(self.bytes_b.__getitem__, b))
-            yield (a, b) if same else ([], [])
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The ids of a space and each text, by A and by B; both are empty unless they spell exactly that."""
+        whole = [" " + text if text else "" for text in texts]
+        a = [self._a.encode_to_numpy(text, disallowed_special=()) for text in whole]
+        b = [np.array(ids, np.uint32) for ids in self._b.encode(texts, num_threads=1)]
+        spelt = [text.encode() for text in whole]
+        together = b"".join(spelt)
+        if self.spell(self.tokens_a, a) != together or self.spell(self.tokens_b, b) != together:
+            for i, text in enumerate(spelt):
+                if not self.spell(self.tokens_a, a[i : i + 1]) == text == self.spell(self.tokens_b, b[i : i + 1]):
+                    a[i] = b[i] = np.zeros(0, np.uint32)
+        return a, b
+
+    @staticmethod
+    def spell(tokens: pa.Array, ids: list[np.ndarray]) -> bytes:
+        """The joined bytes of all ids."""
+        taken = tokens.take(pa.array(np.concatenate(ids)))
+        return taken.buffers()[2].to_pybytes() if sum(map(len, ids)) else b""
 
 
 _TOKENIZERS: dict[str, Tokenizers] = {}
@@ -134,22 +145,26 @@ def _spelt_groups(ids_a: np.ndarray, ids_b: np.ndarray, cut_a: np.ndarray, cut_b
     return memoryview(spelt.buffers()[2]), offsets
 
 
-def align_block(ids: list[tuple[list[int], list[int]]], length_a: np.ndarray, length_b: np.ndarray) -> tuple[dict[str, np.ndarray], list[str], list[bytes], np.ndarray, np.ndarray]:
-    """Align the texts of a block, given the ids of each.
+def align_block(a: list[np.ndarray], b: list[np.ndarray], length_a: np.ndarray, length_b: np.ndarray) -> tuple[dict[str, np.ndarray], list[str], list[bytes], np.ndarray, np.ndarray]:
+    """Align the texts of a block, given the A and the B ids of each.
 
     Returns the counts of each text, the digest of its groups, its distinct links as
     compressed places in the block's pairs with their numbers, the pairs, and how many links each has.
     """
-    n_a, n_b = (np.array([len(pair[k]) for pair in ids], np.int64) for k in (0, 1))
-    ids_a, ids_b = (np.fromiter((i for pair in ids for i in pair[k]), np.int64, n.sum()) for k, n in ((0, n_a), (1, n_b)))
+    n, n_a, n_b = len(a), np.array(list(map(len, a))), np.array(list(map(len, b)))
+    ids_a, ids_b = np.concatenate(a).astype(np.int64), np.concatenate(b).astype(np.int64)
     first_a = np.cumsum(n_a) - n_a
     link_a, link_b, cut_a, cut_b = merge_tokens(np.cumsum(length_a[ids_a]), np.cumsum(length_b[ids_b]), first_a[n_a > 0])
-    text_of = np.repeat(np.arange(len(ids)), n_a)
+    text_of = np.repeat(np.arange(n), n_a)
     linked = text_of[link_a]
-    pairs, place, links = np.unique(ids_a[link_a] << 32 | ids_b[link_b], return_inverse=True, return_counts=True)
-    counts = {"n_a": n_a, "n_b": n_b, "n_groups": np.bincount(text_of[cut_a], minlength=len(ids)), "n_links": np.bincount(linked, minlength=len(ids))}
-
-    digests = [""] * len(ids)
+    coded = pa.array(ids_a[link_a] << 32 | ids_b[link_b]).dictionary_encode()
+    pairs, found = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    order = np.argsort(pairs)
+    pairs, links = pairs[order], np.bincount(found, minlength=len(pairs))[order]
+    place = np.argsort(order)[found]
+    counts = {"n_a": n_a, "n_b": n_b, "n_groups": np.bincount(text_of[cut_a], minlength=n), "n_links": np.bincount(linked, minlength=n)}
+
+    digests = [""] * n
     if len(ids_a):
         text, offsets = _spelt_groups(ids_a, ids_b, cut_a, cut_b)
         ends = offsets[np.cumsum(n_a + n_b)]
@@ -158,7 +173,7 @@ def align_block(ids: list[tuple[list[int], list[int]]], length_a: np.ndarray, le
         digests = [hashlib.sha256(text[s : e - 1]).hexdigest() if e > s else "" for s, e in zip(starts.tolist(), ends.tolist(), strict=True)]
 
     own, times = np.unique(linked * max(len(pairs), 1) + place, return_counts=True)
-    stops = np.searchsorted(own // max(len(pairs), 1), np.arange(len(ids)), side="right")
+    stops = np.searchsorted(own // max(len(pairs), 1), np.arange(n), side="right")
     own %= max(len(pairs), 1)
     pack, places, start = zstandard.ZstdCompressor(1).compress, [], 0
     for stop in stops.tolist():
@@ -173,28 +188,23 @@ def _aligned(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tools, number = tokenizers(tokenizer_dir), TaskContext.get().partitionId() << 32
-        doc_ids, ids, waiting, size = [], [], [], 0
+        doc_ids, texts, size = [], [], 0
 
         def block() -> pa.RecordBatch:
-            counts, digests, places, pairs, links = align_block(ids, tools.length_a, tools.length_b)
-            lists = lambda values: pa.array([values] + [None] * (len(ids) - 1), pa.list_(pa.int64()))
-            columns = [pa.array(doc_ids, pa.int64()), pa.array([number] * len(ids), pa.int64()), *[pa.array(counts[c], pa.int64()) for c in COUNTS]]
-            return pa.RecordBatch.from_arrays([*columns, pa.array(digests), pa.array(places, pa.binary()), lists(pairs), lists(links)], names)
+            counts, digests, places, pairs, links = align_block(*tools.encode(texts), tools.length_a, tools.length_b)
+            once = lambda values: pa.array([values] + [None] * (len(texts) - 1), pa.list_(pa.int64()))
+            columns = [pa.array(doc_ids, pa.int64()), pa.array([number] * len(texts), pa.int64()), *[pa.array(counts[c], pa.int64()) for c in COUNTS]]
+            return pa.RecordBatch.from_arrays([*columns, pa.array(digests), pa.array(places, pa.binary()), once(pairs), once(links)], names)
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                text = (text.as_py() or b"").decode("utf-8", "replace")
                 doc_ids.append(doc_id)
-                waiting.append(text)
-                size += len(text)
+                texts.append((text.as_py() or b"").decode("utf-8", "replace"))
+                size += len(texts[-1])
                 if size >= BLOCK_BYTES:
-                    ids.extend(tools.encode(waiting))
                     yield block()
-                    number, size = number + 1, 0
-                    for held in (doc_ids, ids, waiting):
-                        held.clear()
+                    doc_ids, texts, size, number = [], [], 0, number + 1
         if doc_ids:
-            ids.extend(tools.encode(waiting))
             yield block()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(align, ALIGNED)

@@ -34,7 +34,7 @@ def _tokens(tokenizer_dir, text):
     b = sentencepiece.SentencePieceProcessor(model_file=os.path.join(tokenizer_dir, "piece_bpe_32k.model"))
     known = token_alignment.tokenizers(tokenizer_dir)
     ids_a, ids_b = a.encode(" " + text, add_special_tokens=False).ids, b.encode(text)
-    return [(i, known.bytes_a[i]) for i in ids_a], [(i, known.bytes_b[i]) for i in ids_b]
+    return [(i, known.tokens_a[i].as_py()) for i in ids_a], [(i, known.tokens_b[i].as_py()) for i in ids_b]
 
 
 def _spans(tokens):
