@@ -46,23 +46,25 @@ def reply_paths(messages: DataFrame, branches: int | None = None) -> DataFrame:
     known = ids.select("tree", F.col("message").alias("parent"), F.lit(True).alias("known"))
     parents = ids.select("tree", "parent").where("parent is not null").distinct()
     nodes = ids.join(known, ["tree", "parent"], "left").select("tree", "message", F.when(F.col("known"), F.col("parent")).alias("up"), "total", F.lit(1).cast("long").alias("n"))
-    # The k-th table holds each message's ancestor 2^k steps up and the score of the messages before it.
+    # The k-th table holds the ancestor 2^k steps up, if there is one, of each message that had one half as far up,
+    # and the score of the messages before it. A message without such an ancestor has its whole path's score.
     tables, most = [stored(nodes, "ancestors")], ids.count()
-    while 2 ** len(tables) <= 2 * most and not tables[-1].where("up is not null").isEmpty():
-        near = tables[-1]
-        far = near.select("tree", F.col("message").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("n").alias("steps"))
-        joined = near.join(far, ["tree", "up"], "left")
-        tables.append(stored(joined.select("tree", "message", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"), (F.col("n") + F.coalesce("steps", F.lit(0))).alias("n")), "ancestors"))
-    leaves = tables[-1].where("up is null").join(parents.withColumnRenamed("parent", "message"), ["tree", "message"], "left_anti")
+    settled = tables[0].where("up is null")
+    while 2 ** len(tables) <= 2 * most and not (near := tables[-1].where("up is not null")).isEmpty():
+        far = near.unionByName(settled).select("tree", F.col("message").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("n").alias("steps"))
+        joined = near.join(far, ["tree", "up"])
+        tables.append(stored(joined.select("tree", "message", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"), (F.col("n") + F.col("steps")).alias("n")), "ancestors"))
+        settled = settled.unionByName(tables[-1].where("up is null"))
+    leaves = settled.join(parents.withColumnRenamed("parent", "message"), ["tree", "message"], "left_anti")
     order = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("n")), "message")
     ranked = leaves.select("tree", F.col("message").alias("leaf"), F.row_number().over(order).alias("rank"))
     if branches is not None:
         ranked = ranked.where(F.col("rank") <= branches)
-    paths = ranked.select("tree", "leaf", "rank", F.col("leaf").alias("message"), F.lit(0).cast("long").alias("distance"))
-    for k, table in reversed(list(enumerate(tables[:-1]))):
+    paths = stored(ranked.select("tree", "leaf", "rank", F.col("leaf").alias("message"), F.lit(0).cast("long").alias("distance")), "paths")
+    for k, table in reversed(list(enumerate(tables))):
         ups = table.where("up is not null").select("tree", "message", "up")
         higher = paths.join(ups, ["tree", "message"]).select("tree", "leaf", "rank", F.col("up").alias("message"), (F.col("distance") + 2**k).alias("distance"))
-        paths = stored(paths.unionByName(higher), "paths")
+        paths = paths.unionByName(stored(higher, "paths"))
     return paths
 
 
