@@ -21,6 +21,7 @@ from compraflow.operators import filters, flatten, items, oversight, prototype,
 from compraflow.plans import tables, views
 from compraflow.sources import lines, packages
 from compraflow.sources.parquet import read_table
+from compraflow.streaming import current_awards
 
 YEAR = 2024
 EXAMPLE_BUYER = "Ministerio de Salud Comunitaria"
@@ -193,6 +194,15 @@ def load_item_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.load_item_table(read_packages(spark, tables_dir), new_work_dir(spark, "item-table"))
 
 
+def sync_award_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the release updates into a new award table and return it as it stands after the last file."""
+    root = new_work_dir(spark, "current-awards")
+    # A pattern, as a stream takes no path of a single file.
+    updates = f"{tables_dir}/release_updates.parquet*"
+    current_awards.sync_award_table(spark, updates, f"{root}/table", f"{root}/progress").awaitTermination()
+    return current_awards.read_current_awards(spark, f"{root}/table")
+
+
 def refresh_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish both tables anew; read them with tables.published_tables(spark, snapshot_root(spark, tables_dir))."""
     return tables.refresh_snapshot(read_packages(spark, tables_dir), snapshot_root(spark, tables_dir))
