@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from compraflow.operators import filters, flatten, items, oversight, prototype, reports, search, spend
-from compraflow.plans import tables, views
+from compraflow.plans import dashboard, tables, views
 from compraflow.sources import lines, packages
 from compraflow.sources.parquet import read_table
 from compraflow.streaming import current_awards
@@ -208,6 +208,11 @@ def refresh_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.refresh_snapshot(read_packages(spark, tables_dir), snapshot_root(spark, tables_dir))
 
 
+def refresh_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish both tables anew and return both pages of every year from them."""
+    return dashboard.refresh_dashboard(read_packages(spark, tables_dir), snapshot_root(spark, tables_dir))
+
+
 # Spending.
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from compraflow.operators.filters import filter_year
-from compraflow.operators.ranking import top_k
+from compraflow.operators.ranking import top_k, top_per_year
 from compraflow.operators.reuse import computed_once
 
 # Measure name -> (item column, type of its sums).
@@ -59,48 +59,43 @@ def top_items(
     return top_k(totals, _item_order(by_buyer), k)
 
 
-def buyer_detail(items: DataFrame, year: int, measure: str = "amount") -> DataFrame:
-    """Per (item, buyer) sums of one year, the null buyer kept as its own group.
+def leading_items(rows: DataFrame, measure: str, k: int) -> DataFrame:
+    """The k items with the largest total of each year in rows: year, item_code, item_description, total, item_rank.
 
-    Besides value, each group carries rows (item rows in it) and named (rows with
-    a buyer). Rankings of items, per-buyer breakdowns and the page flags are all
-    derived from this one small aggregate, which callers that read it more than
-    once compute once (compraflow.operators.reuse.computed_once).
+    Null buyers count. At most k rows a year remain, so the result is computed once and may be broadcast.
     """
     column, total_type = _measure(measure)
-    return (
-        filter_year(items, year)
-        .groupBy(*ITEM_KEY, "buyer")
-        .agg(
-            F.sum(column).cast(total_type).alias("value"),
-            F.count(F.lit(1)).alias("rows"),
-            F.count("buyer").alias("named"),
-        )
-    )
-
-
-def leading_keys(detail: DataFrame, measure: str, k: int) -> DataFrame:
-    """The k leading (item_code, item_description) of a buyer detail, with item_rank."""
-    _, total_type = _measure(measure)
-    keys = detail.groupBy(*ITEM_KEY).agg(F.sum("value").cast(total_type).alias("total"))
-    return top_k(keys, _item_order(False), k, rank_col="item_rank")
+    totals = rows.groupBy("year", *ITEM_KEY).agg(F.sum(column).cast(total_type).alias("total"))
+    return computed_once(top_per_year(totals, _item_order(False), k, "item_rank"))
 
 
-def top_item_keys(items: DataFrame, year: int, measure: str = "amount", k: int = 20) -> DataFrame:
-    """The k leading (item_code, item_description) keys with their rank (null buyers count)."""
-    return leading_keys(buyer_detail(items, year, measure), measure, k)
+def leading_item_buyers(rows: DataFrame, measure: str, k: int) -> DataFrame:
+    """The k item and buyer pairs with the largest total of each year in rows, ranked 1 to k in rank."""
+    column, total_type = _measure(measure)
+    named = rows.where(F.col("buyer").isNotNull())
+    totals = named.groupBy("year", *ITEM_KEY, "buyer").agg(F.sum(column).cast(total_type).alias("total"))
+    return top_per_year(totals, _item_order(True), k)
 
 
-def breakdown_of(detail: DataFrame, leading: DataFrame) -> DataFrame:
-    """Rows of a buyer detail with a buyer whose item is among the leading keys.
+def breakdown_of(rows: DataFrame, leading: DataFrame, measure: str) -> DataFrame:
+    """Per-buyer totals of the leading items, each with its year and item_rank.
 
-    The leading keys are at most k rows, so they are broadcast.
+    Only rows of leading items are grouped by buyer; the others go no further than the join.
     """
-    return (
-        detail.where(F.col("named") > 0)
-        .join(F.broadcast(leading.select("item_rank", *ITEM_KEY)), ITEM_KEY)
-        .select("item_rank", *ITEM_KEY, "buyer", "value")
-    )
+    column, total_type = _measure(measure)
+    keys = ["year", *ITEM_KEY]
+    matching = rows.where(F.col("buyer").isNotNull()).join(F.broadcast(leading.select(*keys, "item_rank")), keys)
+    return matching.groupBy(*keys, "item_rank", "buyer").agg(F.sum(column).cast(total_type).alias("value"))
+
+
+def description_totals_of(breakdown: DataFrame, leading: DataFrame, measure: str) -> DataFrame:
+    """The breakdown summed by description alone: one row for each year and leading description."""
+    _, total_type = _measure(measure)
+    keys = ["year", "item_description"]
+    ranks = leading.groupBy(*keys).agg(F.min("item_rank").alias("item_rank"))
+    sums = breakdown.groupBy(*keys).agg(F.sum("value").alias("_sum"))
+    total = F.coalesce("_sum", F.lit(0)).cast(total_type).alias("total")
+    return ranks.join(sums, keys, "left").select("year", F.col("item_rank").cast("int").alias("item_rank"), "item_description", total)
 
 
 def top_items_breakdown(items: DataFrame, year: int, measure: str = "amount", k: int = 20) -> DataFrame:
@@ -109,25 +104,9 @@ def top_items_breakdown(items: DataFrame, year: int, measure: str = "amount", k:
     The leading items are ranked with null buyers counted; the breakdown lists
     each non-null buyer of those items, so it can exceed k rows.
     """
-    detail = computed_once(buyer_detail(items, year, measure))
-    return breakdown_of(detail, leading_keys(detail, measure, k))
-
-
-def description_totals_of(detail: DataFrame, leading: DataFrame, measure: str) -> DataFrame:
-    """The breakdown summed by description alone, one row per leading description."""
-    _, total_type = _measure(measure)
-    by_description = leading.groupBy("item_description").agg(F.min("item_rank").alias("item_rank"))
-    sums = (
-        breakdown_of(detail, leading)
-        .groupBy("item_description")
-        .agg(F.sum("value").alias("_sum"))
-    )
-    zero = F.lit(0).cast(total_type)
-    return by_description.join(sums, "item_description", "left").select(
-        F.col("item_rank").cast("int").alias("item_rank"),
-        "item_description",
-        F.coalesce(F.col("_sum"), zero).cast(total_type).alias("total"),
-    )
+    rows = filter_year(items, year)
+    breakdown = breakdown_of(rows, leading_items(rows, measure, k), measure)
+    return breakdown.select("item_rank", *ITEM_KEY, "buyer", "value")
 
 
 def item_description_totals(items: DataFrame, year: int, measure: str = "amount", k: int = 20) -> DataFrame:
@@ -136,35 +115,9 @@ def item_description_totals(items: DataFrame, year: int, measure: str = "amount"
     Leading codes that share a description merge into one row, ranked by the best
     of their ranks; a description whose items have no buyer rows gets exactly 0.
     """
-    detail = computed_once(buyer_detail(items, year, measure))
-    return description_totals_of(detail, leading_keys(detail, measure, k), measure)
-
-
-def top_of_detail(detail: DataFrame, measure: str, by_buyer: bool, k: int) -> DataFrame:
-    """The k leading items, or item and buyer pairs, of a buyer detail."""
-    _, total_type = _measure(measure)
-    if by_buyer:
-        totals = detail.where(F.col("named") > 0).select(*ITEM_KEY, "buyer", F.col("value").alias("total"))
-    else:
-        totals = detail.groupBy(*ITEM_KEY).agg(F.sum("value").cast(total_type).alias("total"))
-    return top_k(totals, _item_order(by_buyer), k)
-
-
-def flags_of(detail: DataFrame, measure: str, by_buyer: bool, k: int) -> DataFrame:
-    """no_items and top_sum_zero of a buyer detail, as one row.
-
-    The row counts and the leading totals are stacked and summed in one
-    aggregate, so both come from the same computation of the detail.
-    """
-    _, total_type = _measure(measure)
-    counts = detail.select(F.col("rows").alias("_rows"), F.lit(None).cast(total_type).alias("_top"))
-    leading = top_of_detail(detail, measure, by_buyer, k).select(
-        F.lit(0).cast("long").alias("_rows"), F.col("total").alias("_top")
-    )
-    return counts.unionByName(leading).agg(
-        (F.coalesce(F.sum("_rows"), F.lit(0)) == 0).alias("no_items"),
-        (F.coalesce(F.sum("_top"), F.lit(0)) == 0).alias("top_sum_zero"),
-    )
+    rows = filter_year(items, year)
+    leading = leading_items(rows, measure, k)
+    return description_totals_of(breakdown_of(rows, leading, measure), leading, measure).drop("year")
 
 
 def item_measure_check(
@@ -175,4 +128,7 @@ def item_measure_check(
     no_items: the year has no item rows. top_sum_zero: the k leading totals add up
     to exactly 0, which includes having no groups at all.
     """
-    return flags_of(computed_once(buyer_detail(items, year, measure)), measure, by_buyer, k)
+    top = top_items(items, year, measure, by_buyer, k).agg((F.coalesce(F.sum("total"), F.lit(0)) == 0).alias("top_sum_zero"))
+    found = filter_year(items, year).agg((F.count("*") == 0).alias("no_items"))
+    # One row each.
+    return found.crossJoin(top).select("no_items", "top_sum_zero")

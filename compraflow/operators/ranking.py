@@ -28,6 +28,16 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     return limited.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(rank_col), "*")
 
 
+def top_per_year(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
+    """The first k rows of each year in the given order, numbered 1 to k in rank_col.
+
+    Every task drops what is not among its own first k of a year before the rows are
+    brought together, so a year that holds most of the rows costs k rows a task.
+    """
+    number = F.row_number().over(Window.partitionBy("year").orderBy(*order))
+    return df.select("*", number.cast("int").alias(rank_col)).where(F.col(rank_col) <= k)
+
+
 def page(df: DataFrame, order: Sequence[Column], offset: int, size: int, position_col: str = "position") -> DataFrame:
     """Rows offset+1 to offset+size of df in the given order, with their 1-based position."""
     if offset < 0 or size < 0:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from compraflow.operators.filters import filter_processes
@@ -124,15 +124,13 @@ def facet_values(awards: DataFrame, facets: Sequence[str] = FACETS) -> DataFrame
 def first_seen_order(rows: DataFrame, column: str, order: Sequence[str] = ROW_KEY) -> DataFrame:
     """Distinct non-null values of a column, numbered in the order they first appear.
 
-    A value's first appearance is its smallest row key. Meant for short code
-    lists such as award statuses: the final numbering runs over the distinct
-    values only.
+    A value's first appearance is its smallest row key. The numbering is distributed,
+    as the values are free text and there may be any number of them.
     """
     firsts = (
         rows.where(F.col(column).isNotNull())
         .groupBy(column)
-        .agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_first"))
-    )
-    return firsts.select(
-        column, F.row_number().over(Window.orderBy("_first")).cast("int").alias("position")
+        .agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_seen"))
     )
+    numbered = number_rows(firsts, [F.asc("_seen"), F.asc(column)], "position")
+    return numbered.select(column, F.col("position").cast("int").alias("position"))

@@ -1,37 +1,22 @@
 """Whole pages as one long-format DataFrame each.
 
-A page is several small results (totals, rankings, flags). The sections of a
-page are derived from one shared aggregate where they can be (a spend cube for
-the overview, a per-item-and-buyer detail for the item page) and stacked with
-unionByName into one table with a `section` column. The shared aggregate is
-small and computed once (compraflow.operators.reuse.computed_once), so the data
-are scanned and flattened once for all those sections. Columns a section does
-not use are null.
+A page is several small results (totals, rankings, flags), stacked into one table
+with a `section` column; columns that a section does not use are null. The
+overview's totals derive from one small spend cube (see compraflow.operators.spend);
+the other sections aggregate the rows directly, each reading only its own columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from compraflow.operators.items import (
-    leading_keys,
-    breakdown_of,
-    buyer_detail,
-    description_totals_of,
-    flags_of,
-    top_of_detail,
-)
+from compraflow.operators.items import breakdown_of, description_totals_of, item_measure_check, leading_items, top_items
 from compraflow.operators.reuse import computed_once
-from compraflow.operators.prototype import (
-    prototype_cube,
-    prototype_monthly,
-    prototype_statuses,
-    prototype_top_buyers,
-)
-from compraflow.operators.filters import filter_multi_select
+from compraflow.operators.filters import filter_year
+from compraflow.operators.prototype import amount_bounds, facet_statuses, filtered_monthly_spend, filtered_top_buyers
 from compraflow.operators.spend import (
     cube_method_share,
     cube_method_totals,
@@ -52,7 +37,7 @@ ITEM_PAGE_DDL = (
 PROTOTYPE_DDL = "section STRING, position INT, label STRING, value DECIMAL(34,4)"
 
 
-def _shape(df: DataFrame, ddl: str, section: str, **columns) -> DataFrame:
+def shape(df: DataFrame, ddl: str, section: str, **columns) -> DataFrame:
     """Project df onto the page schema: given columns mapped, the rest null."""
     out = []
     for field in ddl.split(", "):
@@ -66,7 +51,7 @@ def _shape(df: DataFrame, ddl: str, section: str, **columns) -> DataFrame:
     return df.select(*out)
 
 
-def _stack(parts: Sequence[DataFrame]) -> DataFrame:
+def stack(parts: Sequence[DataFrame]) -> DataFrame:
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
@@ -82,28 +67,33 @@ def yearly_overview(awards: DataFrame, year: int, top_year: int = 10, top_all: i
     """
     c = F.col
     cube = computed_once(spend_cube(awards))
+    # The few methods, largest first.
+    by_total = F.row_number().over(Window.orderBy(F.desc("total_m"), "method"))
     parts = [
-        _shape(cube_method_totals(cube, year), OVERVIEW_DDL, "method_totals", label=c("method"), total_m=c("total_m")),
-        _shape(cube_monthly(cube, year), OVERVIEW_DDL, "monthly_spend", position=c("month"), total_m=c("total_m")),
-        _shape(
+        shape(
+            cube_method_totals(cube, year), OVERVIEW_DDL, "method_totals",
+            position=by_total, label=c("method"), total_m=c("total_m"),
+        ),
+        shape(cube_monthly(cube, year), OVERVIEW_DDL, "monthly_spend", position=c("month"), total_m=c("total_m")),
+        shape(
             cube_method_share(cube, year), OVERVIEW_DDL, "method_share",
-            label=c("method"), total_m=c("total_m"), share=c("share"),
+            position=by_total, label=c("method"), total_m=c("total_m"), share=c("share"),
         ),
-        _shape(
+        shape(
             cube_top_buyers(cube, year, top_year), OVERVIEW_DDL, "top_buyers_year",
             position=c("rank"), label=c("buyer"), total_m=c("total_m"),
         ),
-        _shape(
+        shape(
             cube_top_buyers(cube, None, top_all), OVERVIEW_DDL, "top_buyers_all_time",
             position=c("rank"), label=c("buyer"), total_m=c("total_m"),
         ),
-        _shape(
+        shape(
             top_awards(awards, year, top_rows), OVERVIEW_DDL, "top_awards",
             position=c("rank"), label=c("buyer"), total_m=c("amount_m"), event_ts=c("event_ts"),
             tender_id=c("tender_id"), title=c("title"), supplier=c("supplier"),
         ),
     ]
-    return _stack(parts)
+    return stack(parts)
 
 
 def item_ranking_view(
@@ -113,31 +103,32 @@ def item_ranking_view(
 
     Sections: top (items, or item and buyer pairs with by_buyer), breakdown (every
     buyer of the leading items), description_totals, and the two flags no_items
-    and top_sum_zero. All sections derive from one per-(item, buyer) aggregate.
+    and top_sum_zero.
     """
     c = F.col
-    detail = computed_once(buyer_detail(items, year, measure))
-    leading = leading_keys(detail, measure, k)
-    flags = flags_of(detail, measure, by_buyer, k)
+    rows = filter_year(items, year)
+    leading = leading_items(rows, measure, k)
+    breakdown = breakdown_of(rows, leading, measure)
+    flags = item_measure_check(items, year, measure, by_buyer, k)
     parts = [
-        _shape(
-            top_of_detail(detail, measure, by_buyer, k), ITEM_PAGE_DDL, "top",
+        shape(
+            top_items(items, year, measure, by_buyer, k), ITEM_PAGE_DDL, "top",
             position=c("rank"), item_code=c("item_code"), item_description=c("item_description"),
             buyer=c("buyer") if by_buyer else F.lit(None), value=c("total"),
         ),
-        _shape(
-            breakdown_of(detail, leading), ITEM_PAGE_DDL, "breakdown",
+        shape(
+            breakdown, ITEM_PAGE_DDL, "breakdown",
             position=c("item_rank"), item_code=c("item_code"), item_description=c("item_description"),
             buyer=c("buyer"), value=c("value"),
         ),
-        _shape(
-            description_totals_of(detail, leading, measure), ITEM_PAGE_DDL, "description_totals",
+        shape(
+            description_totals_of(breakdown, leading, measure), ITEM_PAGE_DDL, "description_totals",
             position=c("item_rank"), item_description=c("item_description"), value=c("total"),
         ),
-        _shape(flags, ITEM_PAGE_DDL, "no_items", flag=c("no_items")),
-        _shape(flags, ITEM_PAGE_DDL, "top_sum_zero", flag=c("top_sum_zero")),
+        shape(flags, ITEM_PAGE_DDL, "no_items", flag=c("no_items")),
+        shape(flags, ITEM_PAGE_DDL, "top_sum_zero", flag=c("top_sum_zero")),
     ]
-    return _stack(parts)
+    return stack(parts)
 
 
 def prototype_view(
@@ -150,29 +141,26 @@ def prototype_view(
 ) -> DataFrame:
     """The filter prototype page over supplier award rows.
 
-    Sections: status_choices (first-seen order), buyer_choices (distinct buyers of
-    the year, or of all rows without one), amount_low and amount_high (the default
-    range), monthly_spend and top_buyers for the chosen lists and the default
-    range. All sections derive from one small prototype cube, computed once.
+    Sections: status_choices (first-seen order), buyer_choices and supplier_choices (those of
+    the year, or of all rows without one), year_choices, amount_low and amount_high (the default
+    range), monthly_spend and top_buyers for the chosen lists and the default range.
     """
     c = F.col
-    cube = computed_once(prototype_cube(rows))
-    bounds = cube.agg(
-        F.lit(0).cast("decimal(24,4)").alias("low"), F.max("max_amount").cast("decimal(24,4)").alias("high")
-    )
-    buyers_seen = filter_multi_select(cube, year).where(c("buyer").isNotNull()).select("buyer").distinct()
+    bounds = amount_bounds(rows)
+    of_year = rows if year is None else filter_year(rows, year)
+    choices = lambda frame, column: frame.where(c(column).isNotNull()).select(column).distinct()
+    chosen = (year, buyers, suppliers, statuses)
     parts = [
-        _shape(prototype_statuses(cube), PROTOTYPE_DDL, "status_choices", position=c("position"), label=c("award_status")),
-        _shape(buyers_seen, PROTOTYPE_DDL, "buyer_choices", label=c("buyer")),
-        _shape(bounds, PROTOTYPE_DDL, "amount_low", value=c("low")),
-        _shape(bounds, PROTOTYPE_DDL, "amount_high", value=c("high")),
-        _shape(
-            prototype_monthly(cube, year, buyers, suppliers, statuses), PROTOTYPE_DDL, "monthly_spend",
-            position=c("month"), value=c("total"),
-        ),
-        _shape(
-            prototype_top_buyers(cube, year, buyers, suppliers, statuses, k), PROTOTYPE_DDL, "top_buyers",
+        shape(facet_statuses(rows), PROTOTYPE_DDL, "status_choices", position=c("position"), label=c("award_status")),
+        shape(choices(of_year, "buyer"), PROTOTYPE_DDL, "buyer_choices", label=c("buyer")),
+        shape(choices(of_year, "supplier"), PROTOTYPE_DDL, "supplier_choices", label=c("supplier")),
+        shape(choices(rows, "year"), PROTOTYPE_DDL, "year_choices", position=c("year")),
+        shape(bounds, PROTOTYPE_DDL, "amount_low", value=c("low")),
+        shape(bounds, PROTOTYPE_DDL, "amount_high", value=c("high")),
+        shape(filtered_monthly_spend(rows, *chosen), PROTOTYPE_DDL, "monthly_spend", position=c("month"), value=c("total")),
+        shape(
+            filtered_top_buyers(rows, *chosen, k), PROTOTYPE_DDL, "top_buyers",
             position=c("rank"), label=c("buyer"), value=c("total"),
         ),
     ]
-    return _stack(parts)
+    return stack(parts)
