@@ -16,6 +16,7 @@ Semantics worth knowing when summing the results:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame
@@ -121,36 +122,39 @@ def normalize_quantities(releases: DataFrame) -> DataFrame:
     )
 
 
-# For each award that has contracts linked to it (awardID equal to the award id, a
-# null matching a null), one entry per supplier name of the award holding the id of
-# the first linked contract; awards in order. Written as one SQL expression: it is
-# a single higher-order function over the release's arrays.
-PURCHASE_ORDER_ENTRIES = """
-flatten(transform(
-    filter(
-        transform(awards, a -> named_struct(
-            'suppliers', a.suppliers,
-            'linked', filter(contracts, c -> c IS NOT NULL AND c.awardID <=> a.id))),
-        m -> m.suppliers IS NOT NULL AND size(m.linked) > 0),
-    m -> transform(m.suppliers, s -> named_struct('name', s.name, 'po', get(m.linked, 0).id))))
-"""
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value computed once a row however often the array functions in use refer to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
 
+def link_key(award_id: Column) -> Column:
+    """An award id in a form that equals another one's exactly if the ids are equal or both missing."""
+    return F.coalesce(F.concat(F.lit("="), award_id), F.lit(""))
 
-def _purchase_order_entries() -> Column:
-    """Per release, (name, po) entries of the supplier names that resolve to a purchase order.
 
-    A name's first entry wins. Built once per release, so a row's lookup is a
-    single array search.
+def purchase_orders(awards: Column, contracts: Column) -> Column:
+    """For each award, the purchase order of each of its suppliers.
+
+    A supplier's order is the id of the first contract of the first award that names the
+    supplier and has a contract; an award without an id belongs to the contracts without one.
+    Contracts and suppliers are looked up by position in lists of keys made once a release.
     """
-    return F.expr(PURCHASE_ORDER_ENTRIES)
+    known = F.filter(contracts, lambda c: c.isNotNull())
+    linked = F.struct(F.transform(known, lambda c: link_key(c["awardID"])).alias("keys"), F.transform(known, lambda c: c["id"]).alias("ids"))
+
+    def entries(linked: Column) -> Column:
+        placed = F.transform(awards, lambda a: F.struct(a["suppliers"].alias("suppliers"), F.array_position(linked["keys"], link_key(a["id"])).cast("int").alias("at")))
+        placed = F.filter(placed, lambda p: p["suppliers"].isNotNull() & (p["at"] > 0))
+        return F.flatten(F.transform(placed, lambda p: F.transform(p["suppliers"], lambda s: F.struct(s["name"].alias("name"), F.get(linked["ids"], p["at"] - 1).alias("id")))))
 
+    def found(entries: Column) -> Column:
+        order = lambda name: F.when(~is_blank(name), F.get(entries["id"], F.array_position(entries["name"], name).cast("int") - 1))
+        return F.transform(awards, lambda a: F.transform(a["suppliers"], lambda s: order(s["name"])))
 
-def _purchase_order(supplier: Column, names: Column, orders: Column) -> Column:
-    position = F.array_position(names, supplier).cast("int")
-    return F.when(~is_blank(supplier), F.get(orders, position - 1))
+    return bound(bound(linked, entries), lambda e: bound(F.struct(e["name"].alias("name"), e["id"].alias("id")), found))
 
 
-def _release_header(releases: DataFrame, with_purchase_orders: bool = True) -> DataFrame:
+def _release_header(releases: DataFrame) -> DataFrame:
     """Release-level columns shared by every award row of the release.
 
     Built in stages that refer to earlier results by name, so each costly
@@ -167,7 +171,6 @@ def _release_header(releases: DataFrame, with_purchase_orders: bool = True) -> D
         "awards",
         "contracts",
     )
-    extras = [_purchase_order_entries().alias("_po_entries")] if with_purchase_orders else []
     described = staged.select(
         *RELEASE_KEY,
         parse_local_timestamp(F.col("_date_text")).alias("event_ts"),
@@ -177,17 +180,11 @@ def _release_header(releases: DataFrame, with_purchase_orders: bool = True) -> D
         recovery_description(F.col("_tender_id"), F.col("contracts")).alias("contract_description"),
         "submission_details",
         "awards",
-        *extras,
+        purchase_orders(F.col("awards"), F.col("contracts")).alias("_orders"),
     )
-    lookups = []
-    if with_purchase_orders:
-        lookups = [
-            F.expr("transform(_po_entries, e -> e.name)").alias("_po_names"),
-            F.expr("transform(_po_entries, e -> e.po)").alias("_po_ids"),
-        ]
     resolved = described.select(
-        "*", recovered_id(F.col("_tender_id"), F.col("contract_description")).alias("tender_id"), *lookups
-    ).drop("_tender_id", "_po_entries")
+        "*", recovered_id(F.col("_tender_id"), F.col("contract_description")).alias("tender_id")
+    ).drop("_tender_id")
     classified = resolved.select(
         "*",
         method_code(F.col("tender_id")).alias("_method_code"),
@@ -204,8 +201,7 @@ def _release_header(releases: DataFrame, with_purchase_orders: bool = True) -> D
         "contract_description",
         "submission_details",
         method.alias("method"),
-        "awards",
-        *(["_po_names", "_po_ids"] if with_purchase_orders else []),
+        F.arrays_zip(F.col("awards").alias("award"), F.col("_orders").alias("orders")).alias("awards"),
     )
 
 
@@ -220,12 +216,14 @@ def flatten_awards(releases: DataFrame, keep_releases_without_awards: bool = Fal
     explode_awards = F.posexplode_outer if keep_releases_without_awards else F.posexplode
     per_award = header.select(
         *[c for c in header.columns if c != "awards"],
-        explode_awards("awards").alias("award_pos", "award"),
+        explode_awards("awards").alias("award_pos", "_entry"),
     )
     priced = per_award.select(
-        "*",
-        award_amount(F.col("award")).alias("_amount"),
-        F.col("award.value.currency").alias("_currency"),
+        *[c for c in per_award.columns if c != "_entry"],
+        F.col("_entry.award").alias("award"),
+        F.col("_entry.orders").alias("_orders"),
+        award_amount(F.col("_entry.award")).alias("_amount"),
+        F.col("_entry.award.value.currency").alias("_currency"),
     )
     per_supplier = priced.select(
         *[c for c in priced.columns if c != "award"],
@@ -248,7 +246,7 @@ def flatten_awards(releases: DataFrame, keep_releases_without_awards: bool = Fal
         F.col("_currency").alias("currency"),
         "contract_description",
         "submission_details",
-        _purchase_order(supplier, F.col("_po_names"), F.col("_po_ids")).alias("purchase_order"),
+        F.get("_orders", "supplier_pos").alias("purchase_order"),
         "method",
     ).select(*AWARD_COLUMNS)
 
@@ -323,6 +321,11 @@ def _keep_item(code: Column, description: Column) -> Column:
     return ~is_blank(code) & ~is_blank(description)
 
 
+def item_is_kept(item: Column) -> Column:
+    """Whether a tender item has the code and the description that the item table needs."""
+    return _keep_item(*_item_key_columns(item))
+
+
 def clean_item_keys(releases: DataFrame) -> DataFrame:
     """Code and short description of every tender item; items lacking either are dropped.
 

@@ -1,24 +1,22 @@
-"""Computing a small shared intermediate once."""
+"""Computing a shared intermediate once."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import tempfile
+
 from pyspark.sql import DataFrame
 
 
 def computed_once(intermediate: DataFrame) -> DataFrame:
-    """Materialize an intermediate that several branches of one result read.
+    """Compute an intermediate now that several branches of a result, or several writes, read.
 
     Spark reuses an intermediate between branches only when their plans are
     identical, and column pruning usually makes them differ; each branch would
     then scan and flatten the input again. The intermediate is checkpointed to
-    the session's checkpoint directory (shared storage on a cluster), which
-    computes it exactly once and survives the loss of executors. Without a
-    checkpoint directory it is persisted instead (memory, then local disk),
-    which still computes it once. Either way it is computed eagerly.
+    spark.checkpoint.dir, which every executor reaches, so losing executors costs no
+    recomputation. Only a session without that setting (a local one) gets a temporary folder.
     """
-    if intermediate.sparkSession.sparkContext.getCheckpointDir():
-        return intermediate.checkpoint(eager=True)
-    kept = intermediate.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    context = intermediate.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+    return intermediate.checkpoint(eager=True)

@@ -9,34 +9,43 @@ exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from compraflow.schema import FEED_COLUMNS, RELEASE_BODY_FIELDS
 from compraflow.sources.release_json import release_columns, with_parsed_release
 
+LINE_END = "\n"
 
-def feed_rows(files: DataFrame) -> DataFrame:
-    """Feed rows from whole-file text rows (value plus the file metadata column).
 
-    Lines are numbered from 1 in a single pass over each file; a final newline
-    does not make an extra empty line. arrived_at is the file's modification time.
-    """
-    files = files.select(
+def text_lines(lines: DataFrame) -> DataFrame:
+    """The text and origin of lines read by Spark's text source (line separator LINE_END)."""
+    return lines.select(
+        F.regexp_replace("value", r"\r\z", "").alias("body"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.split(F.regexp_replace("value", r"\n\z", ""), r"\r?\n").alias("_lines"),
+        F.col("_metadata.file_block_start").alias("_split"),
     )
-    return files.select(
-        "file_name",
-        "arrived_at",
-        F.posexplode("_lines").alias("_pos", "body"),
-    ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "arrived_at", "body")
+
+
+def feed_rows(lines: DataFrame) -> DataFrame:
+    """Feed rows from text_lines, each with its line number in its file, blank lines counted.
+
+    Several tasks may read one file, each a split of it. A first pass counts the lines of
+    every split; a line's number is its place in its split after all lines of the splits before.
+    """
+    numbered = lines.select("*", F.monotonically_increasing_id().alias("_line"))
+    # One row per split.
+    splits = numbered.groupBy("file_name", "_split").agg(F.count("*").alias("_n"), F.min("_line").alias("_first"))
+    before = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file_name", "_split", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_start"))
+    rows = numbered.join(starts, ["file_name", "_split"])
+    return rows.select("file_name", (F.col("_line") + F.col("_start")).alias("line_no"), "arrived_at", "body")
 
 
 def read_feed_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Delivered feed files (one JSON release per line) as feed rows."""
-    return feed_rows(spark.read.text(paths, wholetext=True))
+    """Delivered feed files (one JSON release per line) as feed rows; large files are read by several tasks."""
+    return feed_rows(text_lines(spark.read.option("lineSep", LINE_END).text(paths)))
 
 
 def parse_release_lines(feed: DataFrame) -> DataFrame:

@@ -56,9 +56,11 @@ def with_parsed_release(df: DataFrame, text: Column, well_formed: bool = False)
     keep_last_of_repeated_keys(df.sparkSession)
     cleaned = text if well_formed else strip_byte_order_mark(text)
     whole = cleaned.startswith("{") if well_formed else single_json_object(cleaned)
+    # As a VARIANT an object has each key once, so the shape of a value that a later one replaces does not count.
+    settled = cleaned if well_formed else F.to_json(F.try_parse_json(cleaned))
     parsed = df.select(
         "*",
-        F.from_json(cleaned, RELEASE_JSON_DDL, JSON_OPTIONS).alias("_parsed"),
+        F.from_json(settled, RELEASE_JSON_DDL, JSON_OPTIONS).alias("_parsed"),
         whole.alias("_single"),
     )
     body = F.col("_parsed")

@@ -1,7 +1,6 @@
 """Incremental ingestion of release feeds with Structured Streaming.
 
-Feed rows (file_name, line_no, arrived_at, body) land as files in a directory;
-the stream picks new files up in arrival order. Each micro-batch:
+Feed files land in a directory; the stream picks new ones up in arrival order. Each micro-batch:
 
 1. keeps, per file_name, only the rows of its first delivery: the earliest in the
    batch or, if an earlier batch has ingested some of the file, the delivery it took
@@ -11,14 +10,11 @@ the stream picks new files up in arrival order. Each micro-batch:
 3. appends award rows (releases without awards included), item rows and the
    quarantine of invalid lines, and records the deliveries it ingested.
 
-Every attempt at batch N writes its outputs under partitions batch_id=N and
-attempt=<a new id>, and writes its delivery registry entries last, as the
-attempt's commit record. Readers take, for each batch, one attempt that has a
-commit record; the registry consulted for earlier deliveries is read the same
-way, for batches before N only. When a batch is re-run after a failure, Spark
-replays the same files, the rerun writes a new attempt, and whatever a failed
-attempt left behind is ignored, so a restart neither loses nor repeats rows and
-nothing is ever deleted. Progress itself lives in the checkpoint.
+See compraflow.streaming.batches for what happens when a batch is run again; the delivery
+records, written last, are its commit records. They are kept in epochs of EPOCH_BATCHES
+batches. The first batch of an epoch gathers all earlier deliveries in one table, by buckets
+of file names, so a batch reads the buckets of its own files and the records of one epoch,
+however long the stream has run. Progress itself lives in the checkpoint.
 """
 
 from __future__ import annotations
@@ -31,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from compraflow.operators.flatten import flatten_all_releases, flatten_items
-from compraflow.operators.joins import join_checked
+from compraflow.operators.reuse import computed_once
 from compraflow.schema import (
     AWARD_COLUMNS,
     AWARDS_DDL,
@@ -41,12 +37,14 @@ from compraflow.schema import (
     ITEMS_DDL,
     RELEASE_BODY_FIELDS,
 )
-from compraflow.sources.lines import feed_rows, parse_release_lines
+from compraflow.sources.lines import LINE_END, feed_rows, parse_release_lines, text_lines
+from compraflow.streaming.batches import ATTEMPT_DDL, committed_rows, read_or_empty, write_attempt
 
-DELIVERIES_DDL = "file_name STRING, arrived_at TIMESTAMP, batch_id BIGINT, attempt STRING"
+DELIVERIES_DDL = "file_name STRING, arrived_at TIMESTAMP"
+EPOCH_BATCHES = 50
+BUCKETS = 64
 # Files this much older than the newest one are still read; Spark's default is a week.
 MAX_FILE_AGE = "36500d"
-_ATTEMPT_COLUMNS = ", batch_id BIGINT, attempt STRING"
 
 
 @dataclass(frozen=True)
@@ -71,27 +69,53 @@ class FeedOutputs:
     def deliveries(self) -> str:
         return f"{self.root}/_deliveries"
 
+    def epoch(self, batch_id: int) -> str:
+        """Where the delivery records of a batch's epoch lie."""
+        return f"{self.deliveries}/epoch={batch_id // EPOCH_BATCHES}"
 
-def _write_attempt(df: DataFrame, path: str, batch_id: int, attempt: str, *partitions: str) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .withColumn("attempt", F.lit(attempt))
-        .write.mode("append")
-        .partitionBy("batch_id", "attempt", *partitions)
-        .parquet(path)
-    )
+    def gathered(self, epoch: int) -> str:
+        """Where the deliveries of all epochs before one are gathered."""
+        return f"{self.root}/_gathered/epoch={epoch}"
 
 
-def committed_attempts(spark: SparkSession, outputs: FeedOutputs) -> DataFrame:
-    """(batch_id, attempt): for each batch, one attempt that wrote its commit record; all of them hold equal rows."""
-    registry = spark.read.schema(DELIVERIES_DDL).parquet(outputs.deliveries)
-    return registry.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+def _committed(spark: SparkSession, outputs: FeedOutputs, path: str, ddl: str) -> DataFrame:
+    commits = read_or_empty(spark, outputs.deliveries, f"{DELIVERIES_DDL}, epoch INT, {ATTEMPT_DDL}")
+    return committed_rows(spark, path, ddl, commits)
 
 
-def _committed(spark: SparkSession, outputs: FeedOutputs, path: str, ddl: str) -> DataFrame:
-    rows = spark.read.schema(ddl + _ATTEMPT_COLUMNS).parquet(path)
-    # One row per committed batch; it grows with the life of the stream, so its size is checked.
-    return join_checked(rows, committed_attempts(spark, outputs), ["batch_id", "attempt"], "left_semi")
+def _epoch_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The committed deliveries of one epoch, with their batch_id."""
+    records = read_or_empty(spark, path, f"{DELIVERIES_DDL}, {ATTEMPT_DDL}")
+    return committed_rows(spark, path, DELIVERIES_DDL, records).select("file_name", "arrived_at", "batch_id")
+
+
+def _bucket():
+    return F.pmod(F.xxhash64("file_name"), F.lit(BUCKETS)).cast("int")
+
+
+def _gathered_deliveries(spark: SparkSession, outputs: FeedOutputs, epoch: int) -> DataFrame:
+    """file_name, arrived_at and bucket of every delivery taken before an epoch, gathered by the first batch that asks."""
+    ddl = f"{DELIVERIES_DDL}, bucket INT"
+    if epoch == 0:
+        return spark.createDataFrame([], ddl)
+    path = outputs.gathered(epoch)
+    # Written after the table, so a table that a failed batch left unfinished is never read.
+    done = read_or_empty(spark, f"{path}/_done", "attempt STRING").agg(F.min("attempt")).first()[0]
+    if done is None:
+        done = uuid.uuid4().hex
+        last = _epoch_deliveries(spark, outputs.epoch(epoch * EPOCH_BATCHES - 1)).select("file_name", "arrived_at", _bucket().alias("bucket"))
+        every = _gathered_deliveries(spark, outputs, epoch - 1).unionByName(last)
+        every.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{path}/{done}")
+        spark.range(1).select(F.lit(done).alias("attempt")).write.mode("append").parquet(f"{path}/_done")
+    return read_or_empty(spark, f"{path}/{done}", ddl)
+
+
+def earlier_deliveries(spark: SparkSession, outputs: FeedOutputs, batch_id: int, file_names: DataFrame) -> DataFrame:
+    """(file_name, arrived_at) of the deliveries that batches before batch_id took of the named files."""
+    buckets = [r.bucket for r in file_names.select(_bucket().alias("bucket")).distinct().collect()]
+    old = _gathered_deliveries(spark, outputs, batch_id // EPOCH_BATCHES).where(F.col("bucket").isin(buckets)).drop("bucket")
+    recent = _epoch_deliveries(spark, outputs.epoch(batch_id)).where(F.col("batch_id") < batch_id).drop("batch_id")
+    return old.unionByName(recent)
 
 
 def accepted_deliveries(batch: DataFrame, ingested: DataFrame) -> DataFrame:
@@ -112,39 +136,22 @@ def process_feed_batch(batch: DataFrame, batch_id: int, outputs: FeedOutputs) ->
     """Ingest one micro-batch of feed rows; safe to run again for the same batch_id."""
     spark = batch.sparkSession
     attempt = uuid.uuid4().hex
-    earlier = committed_attempts(spark, outputs).where(F.col("batch_id") < F.lit(batch_id))
-    registry = spark.read.schema(DELIVERIES_DDL).parquet(outputs.deliveries)
-    ingested = join_checked(registry, earlier, ["batch_id", "attempt"], "left_semi")
-    rows = batch.select(*FEED_COLUMNS).persist()
-    new = accepted_deliveries(rows, ingested).persist()
-    kept = join_checked(rows, new, ["file_name", "arrived_at"], "left_semi")
-    parsed = parse_release_lines(kept).persist()
-    try:
-        releases = parsed.where(F.col("_valid")).select("source", "release_pos", *RELEASE_BODY_FIELDS)
-        _write_attempt(flatten_all_releases(releases), outputs.awards, batch_id, attempt, "year")
-        _write_attempt(flatten_items(releases), outputs.items, batch_id, attempt, "year")
-        _write_attempt(parsed.where(~F.col("_valid")).select(*FEED_COLUMNS), outputs.quarantine, batch_id, attempt)
-        # Written last: the attempt's commit record.
-        _write_attempt(new, outputs.deliveries, batch_id, attempt)
-    finally:
-        for cached in (parsed, new, rows):
-            cached.unpersist()
-
-
-def _prepare(spark: SparkSession, outputs: FeedOutputs) -> None:
-    """Create every output empty if it does not exist yet, so it can always be read."""
-    for path, ddl, partitions in (
-        (outputs.deliveries, DELIVERIES_DDL, []),
-        (outputs.awards, AWARDS_DDL + _ATTEMPT_COLUMNS, ["year"]),
-        (outputs.items, ITEMS_DDL + _ATTEMPT_COLUMNS, ["year"]),
-        (outputs.quarantine, FEED_DDL + _ATTEMPT_COLUMNS, []),
-    ):
-        empty = spark.createDataFrame([], ddl)
-        empty.write.mode("ignore").partitionBy("batch_id", "attempt", *partitions).parquet(path)
+    rows = batch.select(*FEED_COLUMNS)
+    # One row per file in the batch.
+    names = computed_once(rows.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")))
+    new = computed_once(accepted_deliveries(names, earlier_deliveries(spark, outputs, batch_id, names)))
+    kept = rows.join(new, ["file_name", "arrived_at"], "left_semi")
+    parsed = computed_once(parse_release_lines(kept))
+    releases = parsed.where(F.col("_valid")).select("source", "release_pos", *RELEASE_BODY_FIELDS)
+    write_attempt(flatten_all_releases(releases), outputs.awards, batch_id, attempt, "year")
+    write_attempt(flatten_items(releases), outputs.items, batch_id, attempt, "year")
+    write_attempt(parsed.where(~F.col("_valid")).select(*FEED_COLUMNS), outputs.quarantine, batch_id, attempt)
+    # Written last: the attempt's commit record.
+    write_attempt(new, outputs.epoch(batch_id), batch_id, attempt)
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, file_format: str, max_files_per_trigger: int) -> DataFrame:
-    """A stream of feed rows from files landing under landing_dir, oldest file first.
+    """A stream of files landing under landing_dir, oldest file first: feed rows, or lines that feed_rows has yet to number.
 
     file_format "jsonl" reads delivered feed files as they are (one release per
     line; the file's path and modification time are its name and arrival);
@@ -154,7 +161,7 @@ def feed_stream(spark: SparkSession, landing_dir: str, file_format: str, max_fil
     if file_format == "parquet":
         return reader.schema(FEED_DDL).parquet(landing_dir)
     if file_format == "jsonl":
-        return feed_rows(reader.text(landing_dir, wholetext=True).select("value", "_metadata"))
+        return text_lines(reader.option("lineSep", LINE_END).text(landing_dir))
     raise ValueError(f"file_format must be 'jsonl' or 'parquet', got {file_format!r}")
 
 
@@ -174,10 +181,10 @@ def ingest_feed(
     it keeps running and picks up files as they arrive. Returns the query.
     """
     outputs = FeedOutputs(output_dir)
-    _prepare(spark, outputs)
+    rows_of = feed_rows if file_format == "jsonl" else lambda batch: batch
     stream = feed_stream(spark, landing_dir, file_format, max_files_per_trigger)
     writer = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: process_feed_batch(df, batch_id, outputs))
+        stream.writeStream.foreachBatch(lambda df, batch_id: process_feed_batch(rows_of(df), batch_id, outputs))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

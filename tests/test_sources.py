@@ -11,6 +11,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from compraflow.operators import flatten
+from compraflow.schema import FEED_DDL
 from compraflow.sources import lines, packages
 from tests.golden import GOLDEN_RELEASES, package_frame
 
@@ -152,3 +153,14 @@ def test_feed_files_are_numbered_by_line(spark, scratch):
     assert rows == list(enumerate(body, start=1))
     assert [r.release_pos for r in lines.scan_release_lines(feed).orderBy("release_pos").collect()] == [0, 1, 2]
     assert [r.line_no for r in lines.quarantine_release_lines(feed).collect()] == [4]
+
+
+def test_last_of_repeated_keys_counts_in_lines_as_in_packages(spark):
+    # Bodies made up for the test.
+    good = '{"ocid":"a","tender":"oops","tender":{"id":"t"}}'
+    bad = '{"ocid":"a","tender":{"id":"t"},"tender":"oops"}'
+    feed = spark.createDataFrame([("f", i + 1, None, body) for i, body in enumerate([good, bad])], FEED_DDL)
+    assert [(r.release_pos, r.tender.id) for r in lines.scan_release_lines(feed).collect()] == [(0, "t")]
+    assert [r.line_no for r in lines.quarantine_release_lines(feed).collect()] == [2]
+    package = spark.createDataFrame([("p", f'{{"releases":[{good},{bad}]}}')], "uri string, body string")
+    assert [(r.release_pos, r.tender.id) for r in packages.scan_packages(package).collect()] == [(0, "t")]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from compraflow.operators import flatten
 from compraflow.schema import FEED_DDL
 from compraflow.sources import lines
-from compraflow.streaming import feed
+from compraflow.streaming import batches, feed
 from tests.compare import row_multiset
 from tests.golden import GOLDEN_RELEASES
 
@@ -92,7 +92,6 @@ def test_restart_neither_loses_nor_repeats(spark, scratch):
 def test_rerun_of_a_batch_replaces_its_output(spark, scratch):
     deliveries = _deliveries()
     outputs = feed.FeedOutputs(f"{scratch}/out")
-    feed._prepare(spark, outputs)
     first = spark.createDataFrame(deliveries[0], FEED_DDL)
     feed.process_feed_batch(first, 0, outputs)
     feed.process_feed_batch(first, 0, outputs)  # the same batch again, as after a failure
@@ -125,12 +124,39 @@ def test_delivered_line_files_are_ingested_as_they_are(spark, scratch):
 def test_uncommitted_attempt_is_ignored(spark, scratch):
     deliveries = _deliveries()
     outputs = feed.FeedOutputs(f"{scratch}/out")
-    feed._prepare(spark, outputs)
     first = spark.createDataFrame(deliveries[0], FEED_DDL)
     # an attempt that failed after writing award rows but before its commit record
     releases = lines.scan_release_lines(first)
-    feed._write_attempt(flatten.flatten_all_releases(releases), outputs.awards, 0, "failed-attempt", "year")
+    batches.write_attempt(flatten.flatten_all_releases(releases), outputs.awards, 0, "failed-attempt", "year")
     assert feed.read_ingested_awards(spark, outputs.root).count() == 0
     feed.process_feed_batch(first, 0, outputs)
     awards, _, _ = _expected(spark, deliveries[:1])
     assert row_multiset(feed.read_ingested_awards(spark, outputs.root).collect()) == row_multiset(awards.collect())
+
+
+def test_line_numbers_across_splits_of_a_file(spark, scratch):
+    texts = ["" if i % 7 == 0 else f"línea {i} " + "x" * (i % 90) for i in range(5000)] + ["", ""]
+    for name, end in (("unix", "\n"), ("dos", "\r\n")):
+        with open(f"{scratch}/{name}.jsonl", "w", encoding="utf-8", newline="") as handle:
+            handle.write(end.join(texts) + end)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = lines.read_feed_files(spark, scratch)
+        assert spark.read.text(scratch).rdd.getNumPartitions() > 10
+        got = rows.selectExpr("file_name", "line_no", "body").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    for name in ("unix", "dos"):
+        of_file = {r.line_no: r.body for r in got if r.file_name.endswith(f"{name}.jsonl")}
+        assert of_file == dict(enumerate(texts, 1))
+
+
+def test_deliveries_of_earlier_epochs_are_known(spark, scratch, monkeypatch):
+    monkeypatch.setattr(feed, "EPOCH_BATCHES", 2)
+    outputs = feed.FeedOutputs(f"{scratch}/out")
+    deliveries = [_delivery(f"{n}.jsonl", hour, ['{"ocid": "o", "awards": [{"id": "a"}]}']) for hour, n in enumerate("abcabcd")]
+    for batch_id, delivery in enumerate(deliveries):
+        feed.process_feed_batch(spark.createDataFrame(delivery, FEED_DDL), batch_id, outputs)
+    assert sorted(r.source[-7:] for r in feed.read_ingested_awards(spark, outputs.root).collect()) == [f"{n}.jsonl" for n in "abcd"]
+    assert len(os.listdir(f"{scratch}/out/_gathered")) == 3
