@@ -33,6 +33,7 @@ BLOCK_ROWS = 256
 # Larger sets do not travel with the blocks, which bounds the memory of one.
 MAX_CARRIED_SHINGLES = 5000
 REMEMBERED_WORDS = 500_000
+FILTER_BITS = 2**26
 
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(0, 2**32, HASHES, np.uint32) | np.uint32(1)
@@ -195,14 +196,27 @@ def _links_across(min_percent: int, miss: float):
 
 def _confirm(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
     """The pairs (a, b) that reach the similarity on their full sets."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(texts.join(needed, "id"), "candidate_texts")
     side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
     # The common partner is joined last, so that its pairs follow each other.
     both = pairs.join(side("b"), "b").join(side("a"), "a")
     return both.where(_confirmed(min_percent)("text_a", "text_b")).select("a", "b")
 
 
+def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is among ids, without shuffling most of the others.
+
+    A bitmap of FILTER_BITS hashed ids (8 MB) is broadcast and drops most other rows where they are
+    read; the join drops those that share a bit. With more ids than bits the join does all the work.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmap = ids.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    held = F.conv(F.hex(F.substring("_bits", (F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    placed = rows.select("*", part.alias("_part"), bit.alias("_bit")).join(F.broadcast(bitmap), "_part")
+    likely = placed.where(F.getbit(held, (F.col("_bit") % 8).cast("int")) == 1)
+    return likely.select(*rows.columns).join(ids, "id", "left_semi")
+
+
 def near_duplicate_documents(docs: DataFrame, min_percent: int = MIN_PERCENT, miss_probability: float = MISS_PROBABILITY) -> DataFrame:
     """Link the rows of docs (doc_id, text) whose shingle sets are similar by at least min_percent.
 
@@ -228,7 +242,9 @@ def near_duplicate_documents(docs: DataFrame, min_percent: int = MIN_PERCENT, mi
 
     signatures = sets.select("id", "signature")
     side = lambda name: signatures.select(F.col("id").alias(name), F.col("signature").alias(f"signature_{name}"))
+    # Only documents that share a bucket are ever compared. Their texts are brought together once.
     texts = docs.select(F.col("doc_id").alias("id"), text.alias("text"))
+    texts = stored(rows_with_ids(texts, stored(buckets.select("id").distinct(), "candidates")), "candidate_texts")
 
     def likely(pairs: DataFrame) -> DataFrame:
         both = pairs.join(side("a"), "a").join(side("b"), "b")

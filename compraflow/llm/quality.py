@@ -8,6 +8,7 @@ text this way is rejected, as is one that fails the base limits on length and re
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS_IN_WINDOW = 5
+# Rows whose cleaned texts are held beside the originals.
+ROWS_AT_ONCE = 256
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 # A document is rejected when its removed lines hold more than this share of its words.
@@ -26,7 +29,7 @@ MAX_MARKED_SHARE = 0.3
 
 WHITE_SPACE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
-SENTENCE_MARK = re.compile(rb"[.,;:!?]|\xe3\x80\x82|\xe2\x80\xa6")
+SENTENCE_MARK = re.compile(rb"[.,;:!?]|\xe3\x80\x82|\xe2\x80\xa6|\xe0\xa5\xa4")
 SEPARATOR = re.compile(rb"(?:^|\s)(?:[|/>-]|\xc2\xbb|\xc2\xb7|\xe2\x80\xba|\xe2\x80\xa2)(?=\s|$)")
 BOILERPLATE = re.compile(
     rb"all rights reserved|cookie policy|privacy policy|terms of (?:use|service)|enable javascript"
@@ -126,8 +129,22 @@ def measure_quality(docs: DataFrame) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their failing lines removed and n_chars brought up to date."""
-    judged = docs.select(F.struct("*").alias("d"), line_report(F.col("text")).alias("r")).where("r.kept")
-    text = F.col("r.cleaned")
-    new = {"text": text, "n_chars": F.char_length(text).cast("long")}
-    return judged.select(*[new.get(c, F.col("d")[c]).alias(c) for c in docs.columns])
+    """The documents that pass, with their failing lines removed and n_chars brought up to date.
+
+    Each text is judged once, and of a batch only the documents that pass are passed on, so memory holds
+    little more than the texts of one batch. Null and empty texts fail the base limits, repeated
+    rows are judged one by one, and other columns stay as they are.
+    """
+    place, names = docs.columns.index("text"), docs.columns
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
+                verdicts = [judge((t.as_py() or "").encode("utf-8", "replace"))[-2:] for t in rows.column(place)]
+                cleaned = [text for kept, text in verdicts if kept]
+                kept = rows.filter(pa.array([kept for kept, _ in verdicts], pa.bool_()))
+                yield kept.set_column(place, rows.schema.field(place), pa.array(cleaned, rows.schema.field(place).type))
+
+    cleaned = docs.mapInArrow(clean, docs.schema)
+    return cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in names else cleaned
