@@ -17,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from compraflow.operators import audit, filters, flatten, items, oversight, prototype, reports, search, spend
+from compraflow.operators import audit, filters, flatten, history, items, oversight, prototype, reports, search, spend
 from compraflow.plans import dashboard, tables, views
 from compraflow.sources import lines, packages
 from compraflow.sources.parquet import read_table
@@ -355,6 +355,18 @@ def unify_party_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return oversight.unify_party_names(awards_of(spark, tables_dir))
 
 
+def suspect_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return oversight.suspect_amounts(read_releases(spark, tables_dir))
+
+
+def process_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return oversight.process_durations(read_releases(spark, tables_dir))
+
+
+def award_table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.award_table_history(read_table(spark, f"{tables_dir}/release_updates.parquet"))
+
+
 def audit_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.audit_releases(read_releases(spark, tables_dir))
 
