@@ -6,12 +6,16 @@ other in the page lend each other part of their score (smoothing), both measures
 are multiplied (fusing), and paths above a threshold mark the content. The
 smallest element that holds nearly all marked text is the article, and all of
 its text is returned except what menus, notices, adverts, forms and the like hold.
+An element that is named like one of those but holds the page's headline and most of
+the marked text wraps the page, so its name doesn't count.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
-)
+_MARKUP = re.compile(r"<(?:!--|[!?]|(/?)([a-zA-Z][^\s/>]*+))")
+# The rest of a tag. Quoted values may hold its end sign; a quotation mark without a partner is a plain character.
+_ATTRIBUTES = re.compile(r"((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>")
 _LABEL = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?。，、！？…]")
@@ -53,75 +57,113 @@ MIN_SHARE_OF_MEAN = 0.5
 ARTICLE_SHARE = 0.9
 
 
-@dataclass
+# A form or labelled element with this share of all marked text and the headline wraps the page.
+WRAPPER_SHARE = 0.5
+# Inline elements and paragraphs are parts of an article, never the whole of it.
+PARTS = INLINE | {"p", "h1", "h2", "h3", "li", "pre", "blockquote"}
+
+
+@dataclass(eq=False)
 class _Element:
     tag: str
-    path: str
+    # Elements with the same tags from the root on share a path number.
+    path: int
     parent: "_Element | None"
-    furniture: bool
+    in_article: bool = False
+    # Page furniture by its tag, which is certain, or by a label, which is not.
+    certain: bool = False
+    labelled: bool = False
+    furniture: bool = False
 
-    def line(self) -> list["_Element"]:
-        above = self.parent.line() if self.parent else []
-        return [*above, self]
 
+class _Page:
+    """The elements of a page, parents first, and its pieces of text."""
 
-def _is_furniture(tag: str, attributes: str, parent: _Element, in_article: bool) -> bool:
-    if parent.furniture or tag in FURNITURE or (tag == "header" and not in_article):
-        return True
-    if tag in ("html", "body", "main", "article") or not attributes:
-        return False
-    labels = " ".join("".join(m.groups("")) for m in _LABEL.finditer(attributes))
-    return bool(FURNITURE_WORDS.search(labels) or _HIDDEN.search(attributes))
-
-
-def text_pieces(page: str) -> list[tuple[_Element, int, str]]:
-    """(element, block number, text) of each piece of text, in page order, character references decoded."""
-    root = _Element("", "", None, False)
-    stack, pieces, block, at = [root], [], 0, 0
-    raw_end = None
-    for m in _TOKEN.finditer(page):
-        if m.start() < at:
-            continue
-        if m.start() > at:
-            pieces.append((stack[-1], block, html.unescape(page[at : m.start()])))
-        at = m.end()
-        tag = (m.group(2) or "").lower()
-        if not tag:
-            continue
-        block += tag not in INLINE
-        if m.group(1):
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k].tag == tag:
-                    del stack[k:]
-                    break
-                if stack[k].tag not in INLINE and tag in INLINE:
-                    break
-            continue
-        if tag in RAW:
-            if not m.group(3).endswith("/") or tag != "svg":
-                raw_end = re.compile(rf"</{tag}[\s/>]", re.IGNORECASE).search(page, at)
-                at = page.find(">", raw_end.start()) + 1 or len(page) if raw_end else len(page)
-            continue
-        if tag in VOID:
-            continue
+    def __init__(self, page: str):
+        root = _Element("", 0, None)
+        self.elements, self.pieces = [root], []
+        self._stack, self._open, self._paths, self._block = [root], Counter(), {}, 0
+        self._read(page)
+
+    def _close(self, k: int) -> None:
+        for element in self._stack[k:]:
+            self._open[element.tag] -= 1
+        del self._stack[k:]
+
+    def _end(self, tag: str) -> None:
+        if self._open[tag] <= 0:
+            return
+        for k in range(len(self._stack) - 1, 0, -1):
+            if self._stack[k].tag == tag:
+                return self._close(k)
+            if self._stack[k].tag not in INLINE and tag in INLINE:
+                return None
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in CLOSES or tag not in INLINE:
             # A paragraph also ends where any other block begins.
             closing, scope = CLOSES.get(tag, {"p"}), SCOPES.get(tag, SCOPES["p"])
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k].tag in closing:
-                    del stack[k:]
-                    break
-                if stack[k].tag in scope or (stack[k].tag not in INLINE and tag == "p"):
+            if any(self._open[t] > 0 for t in closing):
+                for k in range(len(self._stack) - 1, 0, -1):
+                    if self._stack[k].tag in closing:
+                        self._close(k)
+                        break
+                    if self._stack[k].tag in scope or (self._stack[k].tag not in INLINE and tag == "p"):
+                        break
+        parent = self._stack[-1]
+        path = self._paths.setdefault((parent.path, tag), len(self._paths) + 1)
+        element = _Element(tag, path, parent, parent.in_article or tag in ("article", "main"))
+        hidden = bool(attributes) and tag not in ("html", "body", "main", "article") and bool(_HIDDEN.search(attributes))
+        element.certain = hidden or tag in FURNITURE - {"form"} or (tag == "header" and not parent.in_article)
+        element.labelled = tag == "form" or _named_like_furniture(tag, attributes)
+        self.elements.append(element)
+        self._stack.append(element)
+        self._open[tag] += 1
+
+    def _text(self, text: str) -> None:
+        if text:
+            self.pieces.append((self._stack[-1], self._block, html.unescape(text)))
+
+    def _read(self, page: str) -> None:
+        """Go through the page once. Markup that never ends is text."""
+        at = search_from = 0
+        last_end, quotes = page.rfind(">"), True
+        while (m := _MARKUP.search(page, search_from)) and (m.start() < last_end or m.group() == "<!--"):
+            tag = (m[2] or "").lower()
+            if m.group() == "<!--":
+                end = page.find("-->", m.end()) + 3
+                attributes, end = "", end if end > 2 else len(page)
+            else:
+                rest = _ATTRIBUTES.match(page, m.end()) if tag and quotes else None
+                # Where quotation marks leave a tag open to the end of the page, they protect nothing from there on.
+                quotes = quotes and (rest is not None or not tag)
+                end = rest.end() if rest else page.find(">", m.end()) + 1
+                if not end:
                     break
-        parent = stack[-1]
-        in_article = any(e.tag in ("article", "main") for e in stack)
-        stack.append(_Element(tag, f"{parent.path}/{tag}", parent, _is_furniture(tag, m.group(3), parent, in_article)))
-    if at < len(page):
-        pieces.append((stack[-1], block, html.unescape(page[at:])))
-    return pieces
+                attributes = page[m.end() : end - 1]
+            self._text(page[at : m.start()])
+            at = search_from = end
+            if not tag:
+                continue
+            self._block += tag not in INLINE
+            if m[1]:
+                self._end(tag)
+            elif tag in RAW:
+                if not attributes.endswith("/") or tag != "svg":
+                    raw_end = re.compile(rf"</{tag}[\s/>]", re.IGNORECASE).search(page, at)
+                    at = search_from = page.find(">", raw_end.start()) + 1 or len(page) if raw_end else len(page)
+            elif tag not in VOID:
+                self._start(tag, attributes)
+        self._text(page[at:])
+
 
+def _named_like_furniture(tag: str, attributes: str) -> bool:
+    if tag in ("html", "body", "main", "article") or not attributes:
+        return False
+    return bool(FURNITURE_WORDS.search(" ".join("".join(m.groups("")) for m in _LABEL.finditer(attributes))))
 
-def content_paths(pieces: list[tuple[_Element, int, str]]) -> set[str]:
+
+def content_paths(pieces: list[tuple[_Element, int, str]]) -> set[int]:
     """The tag paths whose smoothed and fused text and punctuation ratios mark content."""
     paths = list(dict.fromkeys(e.path for e, _, _ in pieces))
     at = {p: i for i, p in enumerate(paths)}
@@ -133,29 +175,71 @@ def content_paths(pieces: list[tuple[_Element, int, str]]) -> set[str]:
         marks[i] += len(_PUNCTUATION.findall(text))
     smooth = lambda x: np.convolve(np.pad(x, 1, mode="edge"), SMOOTHING, mode="valid")
     fused = np.sqrt(smooth(chars / count) * (1 + smooth(marks / count)))
-    return {p for p, s in zip(paths, fused, strict=True) if s >= MIN_SHARE_OF_MEAN * fused.mean()}
+    least = MIN_SHARE_OF_MEAN * fused.mean()
+    return {p for p, s in zip(paths, fused, strict=True) if s >= least}
+
+
+def _marked_text(elements: list[_Element], pieces: list[tuple[_Element, int, str]]) -> Counter:
+    """The characters of marked text that each element holds, all below it included."""
+    marked, held = content_paths(pieces), Counter()
+    for element, _, text in pieces:
+        if element.path in marked:
+            held[element] += len(text)
+    for element in reversed(elements[1:]):
+        held[element.parent] += held[element]
+    return held
+
+
+def _within(elements: list[_Element], outer: _Element) -> set[_Element]:
+    """An element and all below it."""
+    inside = {outer}
+    for element in elements:
+        if element.parent in inside:
+            inside.add(element)
+    return inside
+
+
+def _above(element: _Element | None) -> Iterator[_Element]:
+    """An element and those that hold it, from the inside out."""
+    while element:
+        yield element
+        element = element.parent
+
+
+def _wrappers(elements: list[_Element], worded: list[tuple[_Element, int, str]]) -> set[_Element]:
+    """The labelled elements that hold the page's headline and much of its marked text; without a headline, nearly all of it."""
+    hidden: set[_Element] = set()
+    for element in elements:
+        if element.certain or element.parent in hidden:
+            hidden.add(element)
+    headline = next((e for e in elements if e.tag == "h1" and e not in hidden), None)
+    candidates = [e for e in (_above(headline) if headline else elements) if e.labelled and e not in hidden]
+    visible = [p for p in worded if p[0] not in hidden] if candidates else []
+    if not visible:
+        return set()
+    held, share = _marked_text(elements, visible), WRAPPER_SHARE if headline else ARTICLE_SHARE
+    return {e for e in candidates if held[e] >= share * held[elements[0]]}
 
 
 def main_text(page: str) -> str:
     """The article of a page as one line: white space runs become one space, blocks are joined by one."""
-    pieces = [(e, b, t) for e, b, t in text_pieces(page) if not e.furniture]
+    read = _Page(page)
+    elements = read.elements
+    wrappers = _wrappers(elements, [p for p in read.pieces if not p[2].isspace()])
+    for element in elements[1:]:
+        element.furniture = element.parent.furniture or element.certain or (element.labelled and element not in wrappers)
+    pieces = [p for p in read.pieces if not p[0].furniture]
     worded = [p for p in pieces if not p[2].isspace()]
     if not worded:
         return ""
-    marked, held, order = content_paths(worded), {}, {}
-    for element, _, text in worded:
-        if element.path in marked:
-            for depth, above in enumerate(element.line()):
-                held[id(above)] = held.get(id(above), 0) + len(text)
-                order[id(above)] = (depth, above)
-    total = max(held.values())
-    # Inline elements and paragraphs are parts of an article, never the whole of it.
-    large = [order[k] for k, n in held.items() if n >= ARTICLE_SHARE * total]
-    whole = [e for _, e in sorted(large, key=lambda x: -x[0]) if e.tag not in INLINE and e.tag not in ("p", "h1", "h2", "h3", "li", "pre", "blockquote")]
-    article = next((a for a in whole[0].line() if a.tag in ("article", "main")), whole[0])
+    held = _marked_text(elements, worded)
+    # Elements with so large a share hold one another, so the last one is the smallest.
+    smallest = [e for e in elements if held[e] >= ARTICLE_SHARE * held[elements[0]] and e.tag not in PARTS][-1]
+    article = next((a for a in reversed(list(_above(smallest))) if a.tag in ("article", "main")), smallest)
+    inside = _within(elements, article)
     out, last = [], None
     for element, block, text in pieces:
-        if article in element.line():
+        if element in inside:
             out.append(text if block == last else " " + text)
             last = block
     return " ".join("".join(out).split())

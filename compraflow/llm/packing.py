@@ -9,6 +9,7 @@ under every capacity; if none does, a new one is opened.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -47,6 +48,7 @@ class Encoder:
     The ids are those that the tokenizers library gives for byte_bpe_50k.json; the
     same vocabulary as ranks is several times faster. A space before a visible
     character always begins a token, so texts are split there and words met before are looked up.
+    The vocabulary's added tokens, such as <|endoftext|>, have one id wherever a text holds them.
     """
 
     def __init__(self, tokenizer_dir: str):
@@ -55,6 +57,10 @@ class Encoder:
         with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encode = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as vocabulary:
+            self._added = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in json.load(vocabulary)["added_tokens"]}
+        # Without added tokens the pattern matches nothing.
+        self._added_at = re.compile("(" + ("|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or r"(?!)") + ")")
         self._spaced = re.compile(r" \s| \Z")
         self._words: dict[str, bytes] = {}
 
@@ -63,6 +69,11 @@ class Encoder:
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
+        # Plain texts and added tokens alternate.
+        parts = self._added_at.split(text)
+        return b"".join(self._added[part] if i % 2 else self._plain_ids(part) for i, part in enumerate(parts))
+
+    def _plain_ids(self, text: str) -> bytes:
         if self._spaced.search(text):
             return self._plain(text)
         known, (first, *rest) = self._words, text.split(" ")

@@ -152,11 +152,13 @@ def train(texts: Sequence[bytes], toxic: Sequence[int]) -> ToxicityModel:
     """Fit the dictionaries and calibrate the thresholds.
 
     Each half of the texts is measured with dictionaries from the other half, so that the
-    thresholds are calibrated on texts that the dictionaries have not seen.
+    thresholds are calibrated on texts that the dictionaries have not seen. Without texts of
+    both classes there is nothing to compare: every score is then 1 if all are toxic, else 0.
     """
-    y = np.array(toxic)
+    y = np.array(toxic, int)
     if len(set(toxic)) < 2:
-        raise ValueError("training needs toxic and ordinary texts")
+        n = 2 * len(THRESHOLDS) + 2
+        return ToxicityModel(b"", b"", b"", (0.0,) * n, (1.0,) * n, (30.0 if y.any() else -30.0, *[0.0] * n))
     words, features = [windows(t) for t in texts], np.zeros((len(y), 2 * len(THRESHOLDS) + 2))
     half = np.zeros(len(y), int)
     for kind in (0, 1):

@@ -5,6 +5,7 @@ import gzip
 import os
 import random
 import re
+import time
 import zlib
 from datetime import date
 from urllib.parse import quote
@@ -101,6 +102,43 @@ def test_article_of_a_page_with_furniture(spark):
     assert [texts[i] for i in (2, 3, 4, 5, 6)] == ["", "", "plain words", "deep", ""]
 
 
+STORY = "<h1>Title here</h1><p>First part, with words.</p><p>Second one, longer, goes on; and on.</p>"
+STORY_TEXT = "Title here First part, with words. Second one, longer, goes on; and on."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form action=x><input>{STORY}</form>",
+        f"<div class='has-sidebar'>{STORY}</div><footer>More</footer>",
+        f"<form><div class='social-policy'><div>{STORY}</div></div><div class=menu>Home</div></form>",
+        # Many comments don't turn into the article.
+        f"<div>{STORY}<div class=comments>{'<p>A comment, rather long, with many marks.</p>' * 40}</div></div>",
+    ],
+)
+def test_the_name_of_a_wrapper_does_not_hide_the_article(page):
+    assert html_text.main_text(page) == STORY_TEXT
+
+
+@pytest.mark.parametrize(
+    ("page", "n_chars"),
+    [
+        ("<div>" * 100_000 + "deep text", 9),
+        ("<a " * 300_000, 899_999),
+        ("a <b " * 200_000, 999_999),
+        ('<a ">" ' * 100_000, 199_999),
+        ("<div>" * 50_000 + "</span></p>" * 50_000 + "x", 1),
+        ("<!-- " * 200_000, 0),
+        ("<a '" * 200_000 + ">t", 1),
+    ],
+)
+def test_malformed_pages_are_read_in_one_pass(page, n_chars):
+    start = time.process_time()
+    assert len(html_text.main_text(page)) == n_chars
+    # Quadratic work would take minutes.
+    assert time.process_time() - start < 20
+
+
 def luhn(digits):
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
@@ -147,7 +185,7 @@ def test_token_ids_equal_the_tokenizers_library():
     library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     encoder = packing.Encoder(folder)
     rng = random.Random(4)
-    parts = ["a", "It's", " ", "  ", "\n", "\t", "\xa0", "ñandú", "中文", "12", "...", "'ll", "\r\n", "🙂", "word", "　"]
+    parts = ["a", "It's", " ", "  ", "\n", "\t", "\xa0", "ñandú", "中文", "12", "...", "'ll", "\r\n", "🙂", "word", "　", "<|endoftext|>", "<|end"]
     for _ in range(1500):
         text = "".join(rng.choice(parts) + rng.choice(["", " "]) for _ in range(rng.randrange(12)))
         assert np.frombuffer(encoder.ids(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
@@ -243,6 +281,14 @@ def test_toxicity_of_held_out_texts(spark, data_dir):
     assert area > 0.8
 
 
+def test_toxicity_without_labels_of_both_classes(spark):
+    docs, labels = documents(spark, ["some text", None, ""]), "doc_id long, quality int, toxic int"
+    for rows, score in (([], 0), ([(0, 1, 0)], 0), ([(1, 1, None)], 0)):
+        found = toxicity.score_documents(docs, spark.createDataFrame(rows, labels)).collect()
+        assert sorted((r.doc_id, round(r.score, 6), r.predicted) for r in found) == [(i, score, score) for i in range(3)]
+    assert toxicity.score_documents(documents(spark, []), spark.createDataFrame([], labels)).collect() == []
+
+
 @pytest.mark.parametrize("apply", [secret_scan.find_secrets, secret_scan.mask_secrets, mixing.mix_documents, mixing.mixed_corpus, lambda d: pseudonyms.pseudonymize(d, "k"), lambda d: packing.pack_documents(d, os.environ["TOKENIZER_DIR"])])
 def test_empty_tables(spark, apply):
     assert apply(documents(spark, [])).collect() == []
