@@ -22,6 +22,16 @@ PHONE = r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{3}\)[ -]?\d{3}[ -]?\d{4}|\d{2,4}(?:[ -
 CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])"
 # A card number in one of the usual groupings, wherever one can start; other numbers may stand next to it.
 GROUPED_CARD = r"(?<![\d.-])(?=((?=[2-6])(?:\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}([ -])\d{6}\3\d{4,5}|\d{13,19})(?!\d)))"
+# Leading digits and lengths that the card networks issue; a series of years has neither.
+ISSUED = (
+    r"^(?:4(?:\d{12}|\d{15}|\d{18})"  # Visa
+    r"|(?:5[1-5]\d\d|222[1-9]|22[3-9]\d|2[3-6]\d\d|27[01]\d|2720)\d{12}"  # Mastercard
+    r"|3[47]\d{13}"  # American Express
+    r"|3(?:0[0-5]|[689]\d)\d{11,16}"  # Diners Club
+    r"|35\d{14,17}"  # JCB
+    r"|(?:50|5[6-9]|6\d)\d{11,17}"  # Maestro, Discover, UnionPay, RuPay
+    r"|220[0-4]\d{12,15})$"  # Mir
+)
 OTHER_PERSONAL = "|".join((MAIL, ADDRESS, DATE, PHONE))
 
 
@@ -80,10 +90,10 @@ def _with_digits(value: Column, digits: Column) -> Column:
 
 
 def _card_digits(value: Column) -> tuple[Column, Column]:
-    """The digits of a card number without the check digit, and whether that is right."""
+    """The digits of a card number without the check digit, and whether a network issues such numbers and that digit is right."""
     digits = F.regexp_replace(value, r"\D", "")
     payload = F.substring(digits, F.lit(1), F.char_length(digits) - 1)
-    return payload, luhn_digit(payload) == F.right(digits, F.lit(1))
+    return payload, digits.rlike(ISSUED) & (luhn_digit(payload) == F.right(digits, F.lit(1)))
 
 
 def personal_pattern(text: Column) -> Column:

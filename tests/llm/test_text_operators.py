@@ -171,6 +171,16 @@ def test_cards_next_to_other_numbers_are_replaced(spark):
     assert found[0].text.endswith(" 12/26") and found[3].text.endswith(" 123") and found[12].text.startswith("1234 ")
 
 
+def test_only_numbers_that_card_networks_issue_are_cards(spark):
+    # Usual test numbers of the networks, then a series of years and a number that no network issues, all with a right check digit.
+    cards = ["5555 5555 5555 4444", "2221000000000009", "3782 822463 10005", "6011-1111-1111-1117", "3530111333300000"]
+    others = ["2002 2003 2004 2005", "7536784127813050"]
+    assert all(luhn(re.sub(r"\D", "", n)) for n in cards + others)
+    found = {r.doc_id: r for r in pseudonyms.pseudonymize(documents(spark, cards + others), "k").collect()}
+    assert [found[i].n_replaced for i in range(7)] == [1] * 5 + [0] * 2
+    assert [found[i].text for i in (5, 6)] == others
+
+
 def test_permutations_hit_every_value_once(spark):
     numbers = spark.range(15 * 7).select(pseudonyms.permuted_number(pseudonyms.F.col("id"), 15, 7, "k").alias("v"))
     assert sorted(r.v for r in numbers.collect()) == list(range(105))
