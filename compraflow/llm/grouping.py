@@ -76,6 +76,21 @@ def paired_blocks(left: DataFrame, right: DataFrame, key: str, row_id: str, bloc
     return left.unionByName(right)
 
 
+def block_pairs(rows: DataFrame, key: str, row_id: str, block_rows: int, counted: DataFrame | None = None) -> DataFrame:
+    """Bring each key's rows together in pairs of blocks of about block_rows.
+
+    Adds block, first_block and second_block, so that grouping by (key, first_block,
+    second_block) meets each two rows of a key exactly once, in groups of bounded size
+    however many rows a key has; the rows of one block meet where both blocks are the
+    same. A key with one block, the usual case, sends each row once. counted may give the
+    rows' keys more cheaply than rows. The keys must be few enough to broadcast.
+    """
+    sizes = (rows if counted is None else counted).groupBy(key).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("n_blocks"))
+    rows = rows.join(F.broadcast(sizes), key).withColumn("block", F.pmod(F.xxhash64(row_id), F.col("n_blocks")).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    return rows.withColumns({"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")}).drop("n_blocks", "other")
+
+
 def running_start(df: DataFrame, keys: Sequence[str], part: Column, order: Sequence[str], amount: str, name: str) -> DataFrame:
     """Add the sum of amount over the rows of the same keys that come earlier.
 

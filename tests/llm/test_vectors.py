@@ -1,6 +1,10 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 
+from compraflow.llm import vectors as vector_search
 from compraflow.llm.vectors import near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, n_links string, kept string"
@@ -53,3 +57,26 @@ def test_odd_vectors_link_with_nothing(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_usable_vectors(spark, rows):
     assert result(spark, rows) == {i: (0, i) for i, _ in rows}
+
+
+def test_groups_across_many_lists_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "VECTORS_IN_LIST", 30)
+    monkeypatch.setattr(vector_search, "CODED_ROWS", 100)
+    monkeypatch.setattr(vector_search, "EXACT_ROWS", 20)
+    rng = np.random.default_rng(5)
+    centers = rng.normal(size=(300, 32))
+    vectors = [centers[i % 300 if i < 800 else 0] + rng.normal(size=32) * rng.choice([0.05, 0.15]) for i in range(900)]
+    rows = [(i * 3, np.float32(v).tolist()) for i, v in enumerate(vectors)]
+    rows += [(5000 + i, rows[7][1]) for i in range(10)]
+    assert result(spark, rows) == brute_force(rows)
+
+
+def test_steps_store_less_than_the_vectors(spark):
+    """Lists hold codes, so what the search keeps between its steps stays below the size of the vectors themselves."""
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+    x = np.random.default_rng(7).normal(size=(12_000, 64)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    before = size()
+    assert near_duplicate_vectors(table).where("n_links = 0 and kept").count() == len(x)
+    assert size() - before < x.nbytes
