@@ -29,7 +29,9 @@ def web_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to web archives, read them back and list each page's capture."""
     path = work_folder(spark, "archives")
     warc.write_archives(_table(spark, tables_dir, "pages"), path, CAPTURED_AT)
-    captures = warc.assemble_captures(warc.read_records(spark, path))
+    # The archives are parsed once for all kinds of records; payloads stay there, since only their sizes and digests are listed.
+    records = stored(warc.read_records(spark, path).drop("payload"), "records")
+    captures = warc.assemble_captures(records)
     page_id = F.element_at("metadata.fields", "page-id").cast("long")
     kind, digest = F.col("response.record_type"), F.col("response.declared_digest")
     rows = captures.select("capture_id", page_id.alias("page_id"), F.col("response.payload_bytes").alias("payload_bytes"), digest.alias("payload_digest"), kind.alias("record_type"), F.col("response.refers_to").alias("refers_to_id"))
